@@ -7,6 +7,23 @@ from oracle import check_against_sql
 
 JOBS = [
     "windowed_gmv",
+    "windowed_order_counts",
+    "running_gmv",
+    "windowed_gmv_by_country",
+    "running_country_rollup",
+    "top_items_by_gmv_daily",
+    "daily_gmv_by_region",
+    "windowed_gmv_processing_time",
+    "lookup_join_inner",
+    "lookup_join_left",
+    "lookup_join_chained",
+    "temporal_join",
+    "unmatched_currency_report",
+    "late_order_report",
+    "order_dedup_stream",
+    "duplicate_order_messages",
+    "order_day_buckets",
+    "hourly_top_orders",
 ]
 
 
