@@ -35,12 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` where none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
+    if root:
+        return root
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
