@@ -42,10 +42,14 @@ def net_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancelled_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Per creation day: orders ending cancelled, completed (paid or shipped), and the rate."""
+    """Per creation day: orders ending cancelled, completed (paid or shipped), and the rate.
+
+    After the latest-state reduction there is one row per order number, so a
+    plain count gives the distinct orders without a second aggregation.
+    """
     latest = latest_states(read_table(spark, folder, "order_states"))
     grouped = latest.groupBy(creation_day(F.col("create_time")).alias("create_date")).agg(
-        F.count_distinct("order_no").alias("orders"),
+        F.count("order_no").alias("orders"),
         F.count_if(F.col("order_state") == CANCELLED).alias("cancelled"),
         F.count_if(F.col("order_state").isin(2, 3)).alias("completed"),
     )
