@@ -85,11 +85,48 @@ def validity_intervals(history: DataFrame, key: str, time_col: str, order_col: s
     return nxt.where(keep).drop("_is_delete")
 
 
+def history_bounds(history: DataFrame, key: str, time_col: str,
+                   bucket_seconds: int = HOUR) -> tuple[int, int]:
+    """(top bucket, proven upper bound of exploded rows) from the raw history.
+
+    For one key the exploded intervals are disjoint and ordered, so they
+    cover at most (rows of the key) + (bucket span + 1) buckets. One light
+    aggregate over two columns gives the bound without building intervals.
+    """
+    b = time_bucket(F.col(time_col), bucket_seconds)
+    row = history.where(F.col(key).isNotNull()).agg(
+        F.max(b).alias("top"), F.min(b).alias("low"), F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.col(key)).alias("keys"),
+    ).first()
+    if row["top"] is None:
+        return 0, 0
+    return row["top"], row["n"] + row["keys"] * (row["top"] - row["low"] + 2)
+
+
+def _interval_bounds(iv: DataFrame, size: int) -> tuple[int, int]:
+    lo_micros = F.unix_micros("valid_from")
+    hi_micros = F.unix_micros("valid_to") - F.lit(1)
+    stats = iv.agg(
+        F.max(micros_bucket(F.greatest(lo_micros, F.coalesce(hi_micros, lo_micros)), size))
+        .alias("top"),
+        F.sum(F.when(F.col("valid_to").isNotNull(),
+                     micros_bucket(hi_micros, size) - micros_bucket(lo_micros, size) + 1))
+        .alias("closed"),
+        F.sum(F.when(F.col("valid_to").isNull(), F.lit(1))).alias("n_open"),
+        F.sum(F.when(F.col("valid_to").isNull(), micros_bucket(lo_micros, size)))
+        .alias("open_lo"),
+    ).first()
+    top = stats["top"] if stats["top"] is not None else 0
+    rows = (stats["closed"] or 0) + (stats["n_open"] or 0) * (top + 2) - (stats["open_lo"] or 0)
+    return top, rows
+
+
 def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time: str,
               key: str, columns: Sequence[str], how: str = "left",
               bucket_seconds: int = HOUR,
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-              keep_interval: bool = False) -> DataFrame:
+              keep_interval: bool = False,
+              bounds: tuple[int, int] | None = None) -> DataFrame:
     """Attach to each fact the ``columns`` of the interval of its key holding ``fact_time``.
 
     ``intervals`` comes from :func:`validity_intervals` (or any table of
@@ -97,30 +134,22 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
     every fact is kept and a miss gives nulls; with ``"inner"`` misses are
     dropped. A null key or time matches nothing. The payload columns travel
     together, so a null field is never filled from another version.
+
+    ``bounds`` is (top bucket, upper bound of exploded rows), as given by
+    :func:`history_bounds` on the raw history; without it both are measured
+    on ``intervals``. The exploded table is broadcast only under
+    ``max_broadcast_rows``.
     """
     iv = intervals.select(
         F.col(key).alias("_ik"), "valid_from", "valid_to", *[F.col(c) for c in columns]
     )
-    lo_micros = F.unix_micros("valid_from")
-    hi_micros = F.unix_micros("valid_to") - F.lit(1)
     size = bucket_seconds * 1_000_000
-    # One small job over the dimension: the top bucket and the exploded size.
-    stats = iv.agg(
-        F.max(micros_bucket(F.greatest(lo_micros, F.coalesce(hi_micros, lo_micros)), size))
-        .alias("top"),
-        F.sum(F.when(F.col("valid_to").isNotNull(),
-                     micros_bucket(hi_micros, size) - micros_bucket(lo_micros, size) + 1))
-        .alias("closed"),
-        F.sum(F.when(F.col("valid_to").isNull(), F.lit(1))).alias("n_open"),
-        F.sum(F.when(F.col("valid_to").isNull(), micros_bucket(lo_micros, size)))
-        .alias("open_lo"),
-    ).first()
+    top, rows = bounds if bounds is not None else _interval_bounds(iv, size)
     # Facts beyond every version change fall in one overflow bucket that
     # holds the still-open versions.
-    overflow = (stats["top"] if stats["top"] is not None else 0) + 1
-    rows = (stats["closed"] or 0) + (stats["n_open"] or 0) * (overflow + 1) - (
-        stats["open_lo"] or 0)
-
+    overflow = top + 1
+    lo_micros = F.unix_micros("valid_from")
+    hi_micros = F.unix_micros("valid_to") - F.lit(1)
     exploded = iv.withColumn(
         "_ib",
         F.explode(F.sequence(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.scalars import kilograms, ts_text
 from sluice.operators.keyed import top_n_per_group
-from sluice.operators.versions import asof_join, micros_bucket, validity_intervals
+from sluice.operators.versions import asof_join, history_bounds, micros_bucket, validity_intervals
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 from sluice.sources.wide_column import latest_cell_values, typed_cell
@@ -45,7 +45,9 @@ def price_orders(orders: DataFrame, rates: DataFrame, how: str = "inner",
     Adds rate_id, op, rate, gdp, currency_time and country of the version.
     """
     intervals = rate_intervals(rates, deletes_are_versions)
-    return asof_join(orders, intervals, "currency", at, "currency_name", VERSION_COLUMNS, how)
+    bounds = history_bounds(rates, "currency_name", "currency_time")
+    return asof_join(orders, intervals, "currency", at, "currency_name", VERSION_COLUMNS, how,
+                     bounds=bounds)
 
 
 def country_attributes(cells: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def with_country(priced: DataFrame, cells: DataFrame, columns: list[str]) -> Dat
     from sluice.operators.sizing import broadcast_if_small
 
     attrs = country_attributes(cells).select(F.col("rowkey").alias("_country_key"), *columns)
-    attrs = broadcast_if_small(attrs)
+    # One row per row key, so the raw cell count bounds it (a metadata-only count).
+    attrs = broadcast_if_small(attrs, rows=cells.count())
     return priced.join(attrs, priced["country"] == attrs["_country_key"], "left").drop(
         "_country_key"
     )

@@ -42,7 +42,8 @@ def with_driver(log: DataFrame, drivers: DataFrame, columns: list[str]) -> DataF
     The registry is a dimension; it is broadcast after a row-count check, so a
     hot driver does not pile onto one shuffle partition.
     """
-    reg = broadcast_if_small(drivers.select(F.col("uid").alias("_uid"), *columns))
+    reg = broadcast_if_small(drivers.select(F.col("uid").alias("_uid"), *columns),
+                             rows=drivers.count())
     return log.join(reg, driver_id() == reg["_uid"], "left").drop("_uid")
 
 

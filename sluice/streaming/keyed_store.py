@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import latest_per_key
@@ -21,17 +21,46 @@ from sluice.operators.keyed import latest_per_key
 
 def write_changes(changes: DataFrame, root: str, batch_id: int) -> str:
     """Store one batch of keyed changes (columns: keys, ``live``, ``seq``, payload)."""
-    target = os.path.join(root, f"batch={batch_id:012d}")
+    target = os.path.join(root, f"batch={batch_id}")
     changes.write.mode("overwrite").parquet(target)
     return target
 
 
+def list_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids stored under ``root``, from the cluster file system's listing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_store(spark: SparkSession, root: str, keys: Sequence[str], schema: str | None = None,
-               keep_tombstones: bool = False) -> DataFrame:
-    """The live rows of the store: newest change per key, deletes removed."""
-    reader = spark.read
+               keep_tombstones: bool = False, before_batch: int | None = None,
+               where: Column | None = None) -> DataFrame | None:
+    """The live rows of the store: newest change per key, deletes removed.
+
+    ``before_batch`` reads only earlier batches, so a batch that rereads the
+    store while it is being replayed sees the same input as its first run.
+    ``where`` filters the changes before the reduction (e.g. to a few days).
+    Returns None when no batch is stored yet.
+    """
+    batches = [b for b in list_batches(spark, root) if before_batch is None or b < before_batch]
+    if not batches:
+        return None
+    reader = spark.read.option("basePath", root)
     if schema:
         reader = reader.schema(schema)
-    changes = reader.parquet(os.path.join(root, "batch=*"))
+    changes = reader.parquet(*[os.path.join(root, f"batch={b}") for b in batches])
+    if "batch" in changes.columns:
+        changes = changes.drop("batch")
+    if where is not None:
+        changes = changes.where(where)
     latest = latest_per_key(changes, list(keys), [F.col("seq")])
     return latest if keep_tombstones else latest.where("live").drop("live")
