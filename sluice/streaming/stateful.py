@@ -5,6 +5,7 @@
   caught up with their time.
 * A daily top-N that rewrites ranks and deletes evicted rows as totals grow.
 * Retry removal that keeps the first message of each order id.
+* Net product sales that retract an order's lines when it is cancelled later.
 
 All of them write per-batch folders with overwrite and read only earlier
 batches back, so a replayed batch reproduces its own output exactly.
@@ -238,3 +239,102 @@ def read_dedup(spark: SparkSession, store: str) -> DataFrame:
 def dedup_batch(orders: DataFrame) -> DataFrame:
     """The batch form, for comparison: :func:`sluice.plans.orders.order_dedup`."""
     return order_dedup(orders)
+
+
+# ---------------------------------------------------------------------------
+# Net product sales with retractions
+# ---------------------------------------------------------------------------
+
+SALES_KEYS = ["create_date", "product_code"]
+
+
+def _sales_contribution(states: DataFrame, details: DataFrame) -> DataFrame:
+    """Per (creation day, product): row count, non-null quantity count and sum,
+    over the given orders' latest states that are not cancelled."""
+    from sluice.plans.order_states import CANCELLED, creation_day, latest_states
+
+    latest = latest_states(states).where(F.col("order_state") != CANCELLED).select(
+        "order_no", creation_day(F.col("create_time")).alias("create_date"))
+    lines = details.select(F.col("order_no").alias("_o"), "product_code", "quantity")
+    joined = latest.join(lines, latest["order_no"] == lines["_o"], "left")
+    return joined.groupBy(*SALES_KEYS).agg(
+        F.count(F.lit(1)).alias("rows_n"),
+        F.count("quantity").alias("qty_n"),
+        F.sum("quantity").cast("bigint").alias("qty_sum"),
+    )
+
+
+def start_net_product_sales(messages: DataFrame, state_log: str, detail_log: str, sums: str,
+                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Quantity per creation day and product over orders not cancelled in the end.
+
+    ``messages`` carries both order state and order line messages, tagged by
+    ``kind`` ('state' or 'detail') with their own columns. Each batch appends
+    its messages to two logs, recomputes the contribution of only the orders
+    it touched (before and after the batch), and adds the difference to the
+    stored sums; a later cancellation therefore retracts the order's
+    quantities, and a group whose last row is retracted is deleted.
+    """
+    state_cols = ["msg_offset", "order_no", "order_state", "pay_time", "create_time",
+                  "update_time"]
+    detail_cols = ["msg_offset", "order_no", "product_code", "quantity", "create_time",
+                   "update_time"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.where(F.col("kind") == "state").select(*state_cols).write.mode("overwrite") \
+            .parquet(_batch_folder(state_log, batch_id))
+        batch.where(F.col("kind") == "detail").select(*detail_cols).write.mode("overwrite") \
+            .parquet(_batch_folder(detail_log, batch_id))
+        touched = batch.select("order_no").distinct()
+
+        def logged(root: str, cols: list[str], upto: int) -> DataFrame:
+            ids = [b for b in list_batches(spark, root) if b <= upto]
+            df = spark.read.option("basePath", root).parquet(
+                *[_batch_folder(root, b) for b in ids]).select(*cols)
+            return df.join(touched, "order_no", "left_semi")
+
+        def contribution(upto: int) -> DataFrame:
+            return _sales_contribution(logged(state_log, state_cols, upto),
+                                       logged(detail_log, detail_cols, upto))
+
+        after = contribution(batch_id)
+        earlier = [b for b in list_batches(spark, state_log) if b < batch_id]
+        if earlier:
+            before = contribution(earlier[-1]).select(
+                *SALES_KEYS, *[(-F.col(c)).alias(c) for c in ("rows_n", "qty_n", "qty_sum")])
+            delta = after.unionByName(before)
+        else:
+            delta = after
+        delta = delta.groupBy(*SALES_KEYS).agg(
+            F.sum("rows_n").alias("d_rows"), F.sum("qty_n").alias("d_qn"),
+            F.sum("qty_sum").alias("d_qs"))
+        delta = delta.where((F.col("d_rows") != 0) | (F.col("d_qn") != 0)
+                            | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
+        old = read_store(spark, sums, SALES_KEYS, before_batch=batch_id)
+        if old is None:
+            old = spark.createDataFrame(
+                [], "create_date STRING, product_code STRING, rows_n BIGINT, qty_n BIGINT, "
+                    "qty_sum BIGINT")
+        old = old.select(*SALES_KEYS, "rows_n", "qty_n", "qty_sum")
+        cond = F.col("d.create_date").eqNullSafe(F.col("o.create_date")) & \
+            F.col("d.product_code").eqNullSafe(F.col("o.product_code"))
+        merged = delta.alias("d").join(old.alias("o"), cond, "left").select(
+            F.col("d.create_date").alias("create_date"), F.col("d.product_code").alias("product_code"),
+            (F.coalesce(F.col("o.rows_n"), F.lit(0)) + F.col("d_rows")).alias("rows_n"),
+            (F.coalesce(F.col("o.qty_n"), F.lit(0)) + F.col("d_qn")).alias("qty_n"),
+            (F.coalesce(F.col("o.qty_sum"), F.lit(0)) + F.coalesce(F.col("d_qs"), F.lit(0)))
+            .alias("qty_sum"),
+        )
+        rows = merged.select(
+            "*", (F.col("rows_n") > 0).alias("live"),
+            F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
+        write_changes(rows, sums, batch_id)
+
+    return _start(messages, sink, checkpoint, available_now)
+
+
+def read_net_product_sales(spark: SparkSession, sums: str) -> DataFrame:
+    rows = read_store(spark, sums, SALES_KEYS)
+    return rows.select(*SALES_KEYS, F.when(F.col("qty_n") > 0, F.col("qty_sum"))
+                       .cast("bigint").alias("quantity"))
