@@ -431,3 +431,33 @@ def hourly_top_orders(spark: SparkSession, folder: str) -> DataFrame:
         [F.col("rss").desc_nulls_last(), F.col("order_id").asc(), F.col("w_start").asc()], 10,
     )
     return top.select("order_id", "rss", "start_time").distinct()
+
+
+def arrival_lag_hourly(spark: SparkSession, folder: str, late_after_ms: int = 60_000
+                       ) -> DataFrame:
+    """Per arrival hour: how far behind their event time order messages arrive.
+
+    Gives message counts, approximate lag quantiles (p50, p95, p99) and the
+    share of messages more than ``late_after_ms`` behind: the figures for
+    choosing a watermark delay. Quantiles come from a fixed-size sketch per
+    hour, so a busy hour costs no more memory than a quiet one.
+    """
+    use_utc(spark)
+    orders = _orders(spark, folder, "ingest_time", "order_time")
+    lag = F.floor((F.unix_micros("ingest_time") - F.unix_micros("order_time")) / 1000) \
+        .cast("bigint")
+    grouped = orders.withColumn("lag_ms", lag).groupBy(
+        F.date_trunc("hour", "ingest_time").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("lag_ms").alias("timed"),
+        F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], 10000).alias("q"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        F.count_if(F.col("lag_ms") > late_after_ms).alias("late"),
+    )
+    return grouped.select(
+        "hour", "messages", "timed",
+        F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"), F.col("q")[2].alias("p99_ms"),
+        "max_lag_ms",
+        F.when(F.col("timed") > 0, F.col("late") / F.col("timed")).alias("late_share"),
+    )

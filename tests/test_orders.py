@@ -33,3 +33,24 @@ def test_matches_reference_sql(spark, sf001, odd, name):
     for folder in (sf001, odd):
         n = check_against_sql(job(spark, folder), folder, reference_sql(name))
         assert n > 0
+
+
+def test_arrival_lag_quantiles_are_close(spark, sf001):
+    from oracle import duck_rows
+
+    got = {r.hour.isoformat(): r for r in orders.arrival_lag_hourly(spark, sf001).collect()}
+    exact = duck_rows(sf001, """
+        WITH l AS (SELECT make_timestamp((epoch_us(ingest_time) // 3600000000) * 3600000000) AS hour,
+                          (epoch_us(ingest_time) - epoch_us(order_time)) // 1000 AS lag
+                   FROM order_stream)
+        SELECT hour, count(*), count(lag), max(lag),
+               quantile_disc(lag, 0.49), quantile_disc(lag, 0.51),
+               count(*) FILTER (WHERE lag > 60000)
+        FROM l GROUP BY hour""")
+    assert len(exact) == len(got)
+    for hour, n, timed, mx, lo, hi, late in exact:
+        r = got[hour.isoformat()]
+        assert (r.messages, r.timed, r.max_lag_ms) == (n, timed, mx)
+        if timed:
+            assert lo <= r.p50_ms <= hi
+            assert abs(r.late_share - late / timed) < 1e-12
