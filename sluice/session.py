@@ -21,14 +21,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, from the session settings."""
+    """The shared checkpoint folder of the cluster, from the session settings.
+
+    ``spark.checkpoint.dir`` first, then the context's checkpoint folder, then
+    a folder under the warehouse, which a cluster keeps on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming jobs need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     return root
 
 
