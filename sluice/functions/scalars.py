@@ -27,6 +27,16 @@ def time_of_day_text(ts: Column) -> Column:
     return F.date_format(ts, "HH:mm:ss.SSS")
 
 
+def int_div(a: Column, b: Column) -> Column:
+    """Integer division truncating toward zero (null for a zero divisor).
+
+    Engines that keep integer types truncate ``a / b``; Spark's ``/`` gives a
+    double, so the truncated quotient is computed from the remainder.
+    """
+    a, b = a.cast("long"), b.cast("long")
+    return F.when(b != 0, ((a - a % b) / b).cast("long"))
+
+
 def kilograms(amount: Column) -> Column:
     """Tonnes with three decimals, as exact kilograms: DECIMAL(18,3) times 1000."""
     return (amount.cast("decimal(18,3)") * F.lit(1000)).cast("decimal(21,3)")

@@ -40,3 +40,18 @@ def in_change_order(messages: DataFrame, key: Column, seq: Column,
     staged = messages.withColumn("_k", key).withColumn("_s", seq)
     routed = staged.repartition(partitions, "_k") if partitions else staged.repartition("_k")
     return routed.sortWithinPartitions("_k", "_s").drop("_k", "_s")
+
+
+def compact_upsert_topic(messages: DataFrame, key: str = "key", value: str = "value",
+                         offset: str = "offset") -> DataFrame:
+    """An upsert topic read as a table: newest value per key, null values deleting.
+
+    Keys compare exactly; the value is returned unparsed. The newest message
+    per key is a map-side-reduced ``max_by`` on the offset, so a hot key is
+    reduced before the shuffle.
+    """
+    newest = messages.groupBy(key).agg(
+        F.max_by(F.struct(F.col(value).alias("v"), F.col(offset).alias("o")), F.col(offset))
+        .alias("_m"))
+    return newest.where(F.col("_m.v").isNotNull()).select(
+        key, F.col("_m.v").alias(value), F.col("_m.o").alias(offset))
