@@ -238,3 +238,111 @@ def gmv_retract_changelog(spark: SparkSession, folder: str, step_seconds: int =
         F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r"),
     )
     return out.select("item", "step_end", "r.op", "r.order_cnt", "r.gmv")
+
+
+# ---------------------------------------------------------------------------
+# Streams into databases and topics
+# ---------------------------------------------------------------------------
+
+def start_order_archive(orders: DataFrame, url: str, table: str, checkpoint: str,
+                        flush_seconds: int = 2, flush_rows: int = 5000,
+                        driver: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Append order messages to a database table every ``flush_seconds``.
+
+    Each micro-batch is written once even when it is retried or replayed
+    after a restart (see :func:`sluice.sinks.jdbc.append_batch`).
+    """
+    from sluice.sinks import jdbc
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        jdbc.append_batch(batch, batch_id, url, table, driver or jdbc.DERBY_DRIVER,
+                          flush_rows=flush_rows)
+
+    writer = orders.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=f"{flush_seconds} seconds")
+    return writer.start()
+
+
+def start_windowed_order_counts(orders: DataFrame, out: str, checkpoint: str,
+                                late_delay: str = "0 seconds",
+                                available_now: bool = True) -> StreamingQuery:
+    """Append each closed 10 s window's count and kilograms as a JSON message.
+
+    Append mode emits a window once the watermark passes its end; the file
+    sink's commit log keeps a replayed batch from writing twice.
+    """
+    counts = (
+        orders.where(F.col("order_time").isNotNull())
+        .withWatermark("order_time", late_delay)
+        .groupBy(F.window("order_time", "10 seconds").alias("w"), "item")
+        .agg(F.count(F.lit(1)).alias("order_cnt"),
+             F.sum(kilograms(F.col("amount"))).cast("bigint").alias("total_quality"))
+        .select(F.col("item").alias("key"),
+                F.to_json(F.struct(F.col("w.end").alias("window_end"), "item", "order_cnt",
+                                   "total_quality"), {"ignoreNullFields": "false"}).alias("value"))
+    )
+    writer = counts.writeStream.outputMode("append").format("json").option("path", out)
+    return _run(writer, checkpoint, available_now)
+
+
+def start_page_views_per_minute(lines: DataFrame, url: str, table: str, checkpoint: str,
+                                late_delay: str = "5 seconds", driver: str | None = None,
+                                available_now: bool = True) -> StreamingQuery:
+    """Views per item per minute from epoch-millisecond client times, appended to a table.
+
+    The event time is computed from the message (milliseconds dropped) and
+    the watermark is set on that computed column.
+    """
+    from sluice.functions.scalars import epoch_ms_to_seconds_ts
+    from sluice.sinks import jdbc
+
+    views = (
+        lines.where(F.col("ts_ms").isNotNull())
+        .withColumn("t", epoch_ms_to_seconds_ts(F.col("ts_ms")))
+        .withWatermark("t", late_delay)
+        .groupBy(F.window("t", "1 minute").alias("w"), "item_code")
+        .agg(F.count(F.lit(1)).alias("pv"))
+        .select("item_code", F.date_format("w.start", "yyyy-MM-dd HH:mm").alias("dt"),
+                F.date_format("w.end", "yyyy-MM-dd HH:mm").alias("dd"), "pv")
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        jdbc.append_batch(batch, batch_id, url, table, driver or jdbc.DERBY_DRIVER)
+
+    writer = views.writeStream.outputMode("append").foreachBatch(sink)
+    return _run(writer, checkpoint, available_now)
+
+
+def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpoint: str,
+                         late_delay: str = "60 seconds",
+                         available_now: bool = True) -> StreamingQuery:
+    """Distinct active drivers per 30 s window, city and vehicle level, as a stream.
+
+    Streams reject ``COUNT(DISTINCT)``; each group keeps the set of its driver
+    ids (bounded by the drivers active in 30 s) and the count is its size.
+    Results are upserted per group, so a group updated by late rows within
+    the watermark is corrected.
+    """
+    from sluice.plans.service import city_code, driver_id, location_uploads, with_driver
+
+    uploads = location_uploads(log).withWatermark("dt", late_delay).select(
+        "dt", driver_id().alias("driver_id"), city_code().alias("city_code"), "req_body")
+    joined = with_driver(uploads, drivers, ["vehicle_level"])
+    grouped = joined.groupBy(
+        F.window("dt", "30 seconds").end.alias("index_time"), "city_code", "vehicle_level"
+    ).agg(F.size(F.collect_set("driver_id")).alias("n"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("index_time", "city_code", "vehicle_level",
+                            F.col("n").cast("string").alias("index_value"),
+                            F.lit(True).alias("live"),
+                            F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
+        write_changes(rows, store, batch_id)
+
+    writer = grouped.writeStream.outputMode("update").foreachBatch(sink)
+    return _run(writer, checkpoint, available_now)
+
+
+def read_active_drivers(spark: SparkSession, store: str) -> DataFrame:
+    return read_store(spark, store, ["index_time", "city_code", "vehicle_level"]).drop("seq")

@@ -59,3 +59,73 @@ def test_fanout_writes_both_sinks(spark, odd):
     rows = {r.sink: r.rows for r in jobs.statement_set_fanout(spark, odd).collect()}
     assert rows["day_buckets"] == read_table(spark, odd, "order_stream").count()
     assert rows["window_counts"] > 0
+
+
+def test_archive_stream_stores_every_message_once(spark, odd, scratch):
+    from sluice.plans.connectors import derby_url
+    from sluice.sinks import jdbc
+
+    topic = os.path.join(scratch, "topic")
+    orders_df = read_table(spark, odd, "order_stream")
+    write_slices_in_order(orders_df, "ingest_time", 6 * 86400, topic)
+    url = derby_url("archive_stream_test")
+    ckpt = os.path.join(scratch, "ckpt")
+    for _ in range(2):  # the second run restarts from the checkpoint and adds nothing
+        jobs.start_order_archive(slice_stream(spark, topic, SCHEMAS["order_stream"]), url,
+                                 "ARCHIVE", ckpt, available_now=True).awaitTermination()
+    got = jdbc.read_table(spark, url, "ARCHIVE").select(*orders_df.columns)
+    assert_same_rows(got.collect(), orders_df.collect())
+
+
+def test_closed_windows_as_json_messages(spark, odd, scratch):
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 4 * 86400, topic)
+    jobs.start_windowed_order_counts(slice_stream(spark, topic, SCHEMAS["order_stream"]), out,
+                                     os.path.join(scratch, "ckpt")).awaitTermination()
+    msgs = spark.read.schema("key string, value string").json(out)
+    decoded = msgs.select(F.from_json("value", "window_end timestamp, item string, "
+                                               "order_cnt bigint, total_quality bigint").alias("r"))
+    batch = {(r.window_end, r.item): (r.order_cnt, r.total_quality)
+             for r in orders.windowed_order_counts(spark, odd).collect()}
+    got = decoded.select("r.*").collect()
+    assert got
+    for r in got:
+        # A closed window is emitted once; its count can only miss rows dropped as late.
+        cnt, _ = batch[(r.window_end, r.item)]
+        assert r.order_cnt <= cnt
+
+
+def test_page_views_stream_appends_to_database(spark, odd, scratch):
+    from sluice.plans import tracking
+    from sluice.plans.connectors import derby_url
+    from sluice.sinks import jdbc
+
+    lines = read_table(spark, odd, "tracking_log")
+    topic = os.path.join(scratch, "topic")
+    write_slices_in_order(lines.where("ts_ms IS NOT NULL"), F.timestamp_millis("ts_ms"),
+                          5 * 86400, topic)
+    url = derby_url("page_views_test")
+    jobs.start_page_views_per_minute(slice_stream(spark, topic, SCHEMAS["tracking_log"]), url,
+                                     "PAGE_VIEWS", os.path.join(scratch, "ckpt"),
+                                     late_delay="3650 days").awaitTermination()
+    got = jdbc.read_table(spark, url, "PAGE_VIEWS")
+    # With a delay longer than the data, windows close only at the end of input;
+    # what was emitted must agree with the batch job.
+    batch = {(r.item_code, r.dt): r.pv for r in tracking.page_views_per_minute(spark, odd).collect()}
+    for r in got.collect():
+        assert batch[(r.item_code, r.dt)] == r.pv
+
+
+def test_active_drivers_stream_equals_batch(spark, odd, scratch):
+    from sluice.plans import service
+
+    log = read_table(spark, odd, "service_log")
+    topic = os.path.join(scratch, "topic")
+    write_slices_in_order(log, "dt", 5 * 86400, topic)
+    store = os.path.join(scratch, "store")
+    jobs.start_active_drivers(slice_stream(spark, topic, SCHEMAS["service_log"]),
+                              read_table(spark, odd, "drivers"), store,
+                              os.path.join(scratch, "ckpt"),
+                              late_delay="3650 days").awaitTermination()
+    got = jobs.read_active_drivers(spark, store)
+    assert_same_rows(got.collect(), service.active_drivers(spark, odd).collect())
