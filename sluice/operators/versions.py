@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from sluice.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 HOUR = 3600
 
@@ -124,7 +124,7 @@ def _interval_bounds(iv: DataFrame, size: int) -> tuple[int, int]:
 def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time: str,
               key: str, columns: Sequence[str], how: str = "left",
               bucket_seconds: int = HOUR,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
               keep_interval: bool = False,
               bounds: tuple[int, int] | None = None) -> DataFrame:
     """Attach to each fact the ``columns`` of the interval of its key holding ``fact_time``.
@@ -137,8 +137,8 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
 
     ``bounds`` is (top bucket, upper bound of exploded rows), as given by
     :func:`history_bounds` on the raw history; without it both are measured
-    on ``intervals``. The exploded table is broadcast only under
-    ``max_broadcast_rows``.
+    on ``intervals``. The exploded table is broadcast only when that row bound
+    times its estimated row width is under ``max_broadcast_bytes``.
     """
     iv = intervals.select(
         F.col(key).alias("_ik"), "valid_from", "valid_to", *[F.col(c) for c in columns]
@@ -157,7 +157,7 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
             F.coalesce(micros_bucket(hi_micros, size), F.lit(overflow)),
         )),
     )
-    exploded = broadcast_if_small(exploded, max_broadcast_rows, rows=rows)
+    exploded = broadcast_if_small(exploded, max_broadcast_bytes, rows=rows)
 
     staged = facts.withColumn(
         "_fb", F.least(time_bucket(F.col(fact_time), bucket_seconds), F.lit(overflow))
