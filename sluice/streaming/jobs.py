@@ -346,3 +346,20 @@ def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpo
 
 def read_active_drivers(spark: SparkSession, store: str) -> DataFrame:
     return read_store(spark, store, ["index_time", "city_code", "vehicle_level"]).drop("seq")
+
+
+def start_document_routing(lines: DataFrame, index_root: str, checkpoint: str,
+                           flush_seconds: int = 1, available_now: bool = False) -> StreamingQuery:
+    """Route tracking lines as documents to daily indexes, flushed every ``flush_seconds``."""
+    from sluice.plans.tracking import TRACKING_COLUMNS, index_name
+    from sluice.sinks import documents
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        docs = documents.to_documents(batch, None, TRACKING_COLUMNS,
+                                      index_name(F.col("ts_ms")))
+        documents.write_documents(docs, index_root, batch_id)
+
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=f"{flush_seconds} seconds")
+    return writer.start()

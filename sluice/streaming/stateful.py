@@ -6,6 +6,8 @@
 * A daily top-N that rewrites ranks and deletes evicted rows as totals grow.
 * Retry removal that keeps the first message of each order id.
 * Net product sales that retract an order's lines when it is cancelled later.
+* The current currency table maintained as versions arrive.
+* Live order count and quantity per product with -U/+U/-D retractions.
 
 All of them write per-batch folders with overwrite and read only earlier
 batches back, so a replayed batch reproduces its own output exactly.
@@ -338,3 +340,126 @@ def read_net_product_sales(spark: SparkSession, sums: str) -> DataFrame:
     rows = read_store(spark, sums, SALES_KEYS)
     return rows.select(*SALES_KEYS, F.when(F.col("qty_n") > 0, F.col("qty_sum"))
                        .cast("bigint").alias("quantity"))
+
+
+# ---------------------------------------------------------------------------
+# Current dimension state as an upsert table
+# ---------------------------------------------------------------------------
+
+def start_current_rates(rates: DataFrame, store: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Maintain the current currency table as versions arrive.
+
+    Each batch keeps its newest row per code; the store orders rows by
+    (currency_time, rate_id), so a version that arrives late cannot replace a
+    newer one, and a delete is a tombstone.
+    """
+    cols = [c for c in rates.columns if c != "currency_name"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("currency_name").agg(
+            F.max_by(F.struct(*cols), F.struct("currency_time", "rate_id")).alias("_r"))
+        rows = newest.select(
+            "currency_name", "_r.*", (F.col("_r.op") != "d").alias("live"),
+            F.struct(F.col("_r.currency_time").alias("t"), F.col("_r.rate_id").alias("id"))
+            .alias("seq"))
+        write_changes(rows, store, batch_id)
+
+    return _start(rates, sink, checkpoint, available_now)
+
+
+def read_current_rates(spark: SparkSession, store: str) -> DataFrame:
+    rows = read_store(spark, store, ["currency_name"])
+    return rows.select("currency_name", "rate_id", "currency_id", "country", "rate", "gdp",
+                       "currency_time")
+
+
+# ---------------------------------------------------------------------------
+# Live aggregates over a change log, with retractions
+# ---------------------------------------------------------------------------
+
+def start_live_quantity_by_product(changes: DataFrame, replica: str, sums: str, changelog: str,
+                                   checkpoint: str,
+                                   available_now: bool = True) -> StreamingQuery:
+    """Order count and quantity per product over the live order table, as a stream.
+
+    Each batch updates the order replica, then takes the touched orders'
+    rows before and after it, adds the difference to the per-product sums and
+    writes a changelog: -U and +U when a product's result changes, +I for a
+    new product and -D when its last live order is deleted or moved away.
+    """
+    from sluice.operators.changelog import keyed_events
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = keyed_events(batch)
+        cols = [c for c in events.columns if c not in ("order_number", "seq")]
+        compact = events.groupBy("order_number").agg(
+            F.max_by(F.struct(*cols), F.col("seq")).alias("_r"), F.max("seq").alias("seq")
+        ).select("order_number", "_r.*", "seq").persist()
+        touched = compact.select("order_number")
+
+        def live_rows(upto: int) -> DataFrame | None:
+            rows = read_store(spark, replica, ["order_number"], before_batch=upto)
+            if rows is None:
+                return None
+            return rows.join(touched, "order_number", "left_semi").select(
+                "product_id", "quantity")
+
+        before = live_rows(batch_id)
+        write_changes(compact, replica, batch_id)
+        after = live_rows(batch_id + 1)
+        signed = after.select("*", F.lit(1).alias("s"))
+        if before is not None:
+            signed = signed.unionByName(before.select("*", F.lit(-1).alias("s")))
+        delta = signed.groupBy("product_id").agg(
+            F.sum("s").alias("d_cnt"),
+            F.sum(F.col("s") * F.col("quantity").isNotNull().cast("int")).alias("d_qn"),
+            F.sum(F.col("s") * F.col("quantity")).alias("d_qs"),
+        ).where((F.col("d_cnt") != 0) | (F.col("d_qn") != 0)
+                | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
+        old = read_store(spark, sums, ["product_id"], before_batch=batch_id)
+        if old is None:
+            old = spark.createDataFrame(
+                [], "product_id BIGINT, order_cnt BIGINT, qty_n BIGINT, qty_sum BIGINT")
+        old = old.select("product_id", "order_cnt", "qty_n", "qty_sum")
+        joined = delta.alias("d").join(
+            old.alias("o"), F.col("d.product_id").eqNullSafe(F.col("o.product_id")), "left")
+        new = joined.select(
+            F.col("d.product_id").alias("product_id"),
+            F.col("o.order_cnt").alias("old_cnt"), F.col("o.qty_n").alias("old_qn"),
+            F.col("o.qty_sum").alias("old_qs"),
+            (F.coalesce(F.col("o.order_cnt"), F.lit(0)) + F.col("d_cnt")).alias("order_cnt"),
+            (F.coalesce(F.col("o.qty_n"), F.lit(0)) + F.col("d_qn")).alias("qty_n"),
+            (F.coalesce(F.col("o.qty_sum"), F.lit(0)) + F.coalesce(F.col("d_qs"), F.lit(0)))
+            .alias("qty_sum"),
+        ).persist()
+        seq = F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq")
+        write_changes(new.select("product_id", "order_cnt", "qty_n", "qty_sum",
+                                 (F.col("order_cnt") > 0).alias("live"), seq), sums, batch_id)
+        old_q = F.when(F.col("old_qn") > 0, F.col("old_qs"))
+        new_q = F.when(F.col("qty_n") > 0, F.col("qty_sum"))
+        had, has = F.coalesce(F.col("old_cnt"), F.lit(0)) > 0, F.col("order_cnt") > 0
+        rows = F.filter(F.array(
+            F.when(had & has, F.struct(F.lit("-U").alias("op"), F.col("old_cnt").alias("order_cnt"),
+                                       old_q.alias("quantity"))),
+            F.when(had & has, F.struct(F.lit("+U").alias("op"), F.col("order_cnt"),
+                                       new_q.alias("quantity"))),
+            F.when(~had & has, F.struct(F.lit("+I").alias("op"), F.col("order_cnt"),
+                                        new_q.alias("quantity"))),
+            F.when(had & ~has, F.struct(F.lit("-D").alias("op"), F.col("old_cnt").alias("order_cnt"),
+                                        old_q.alias("quantity"))),
+        ), lambda r: r.isNotNull())
+        new.select("product_id", F.explode(rows).alias("r")).select(
+            "product_id", "r.op", "r.order_cnt", "r.quantity"
+        ).write.mode("overwrite").parquet(_batch_folder(changelog, batch_id))
+        new.unpersist()
+        compact.unpersist()
+
+    return _start(changes, sink, checkpoint, available_now)
+
+
+def read_live_quantity_by_product(spark: SparkSession, sums: str) -> DataFrame:
+    rows = read_store(spark, sums, ["product_id"])
+    return rows.select("product_id", "order_cnt",
+                       F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("quantity"))

@@ -129,3 +129,18 @@ def test_active_drivers_stream_equals_batch(spark, odd, scratch):
                               late_delay="3650 days").awaitTermination()
     got = jobs.read_active_drivers(spark, store)
     assert_same_rows(got.collect(), service.active_drivers(spark, odd).collect())
+
+
+def test_document_routing_stream(spark, odd, scratch):
+    from sluice.sinks import documents
+
+    lines = read_table(spark, odd, "tracking_log")
+    topic = os.path.join(scratch, "topic")
+    write_slices_in_order(lines.where("ts_ms IS NOT NULL"), F.timestamp_millis("ts_ms"),
+                          6 * 86400, topic)
+    root = os.path.join(scratch, "index")
+    jobs.start_document_routing(slice_stream(spark, topic, SCHEMAS["tracking_log"]), root,
+                                os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+    back = documents.read_documents(spark, root)
+    assert back.count() == lines.where("ts_ms IS NOT NULL").count()
+    assert back.where(~F.col("_index").startswith("tracking-")).count() == 0
