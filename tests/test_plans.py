@@ -1,6 +1,5 @@
 """The physical plans the jobs are designed for, checked on the executed plan."""
 
-from pyspark.sql import functions as F
 
 from sluice.operators.versions import asof_join
 from sluice.plans import cdc, orders
