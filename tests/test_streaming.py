@@ -144,3 +144,22 @@ def test_document_routing_stream(spark, odd, scratch):
     back = documents.read_documents(spark, root)
     assert back.count() == lines.where("ts_ms IS NOT NULL").count()
     assert back.where(~F.col("_index").startswith("tracking-")).count() == 0
+
+
+def test_retract_changelog_matches_reference_sql(spark, sf001, odd):
+    from sluice.plans.sql import reference_sql
+
+    from oracle import check_against_sql
+
+    for folder in (sf001, odd):
+        assert check_against_sql(jobs.gmv_retract_changelog(spark, folder), folder,
+                                 reference_sql("gmv_retract_changelog")) > 0
+
+
+def test_clock_buckets_hold_every_message(spark, odd):
+    import re
+
+    out = jobs.processing_time_buckets(spark, odd)
+    assert out.count() == read_table(spark, odd, "order_stream").count()
+    hours = [r.hour for r in out.select("hour").distinct().collect()]
+    assert hours and all(re.fullmatch(r"\d{4}-\d{2}-\d{2}--\d{2}", h) for h in hours)
