@@ -33,8 +33,8 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return micros_bucket(F.unix_micros(ts), size)
 
 
-def micros_bucket(micros: Column, size_micros: int) -> Column:
-    size = F.lit(size_micros)
+def micros_bucket(micros: Column, size_micros: int | Column) -> Column:
+    size = F.lit(size_micros) if isinstance(size_micros, int) else size_micros
     return ((micros - F.pmod(micros, size)) / size).cast("long")
 
 
@@ -87,7 +87,7 @@ def validity_intervals(history: DataFrame, key: str, time_col: str, order_col: s
 
 def history_bounds(history: DataFrame, key: str, time_col: str,
                    bucket_seconds: int = HOUR) -> tuple[int, int]:
-    """(top bucket, proven upper bound of exploded rows) from the raw history.
+    """(top bucket, proven upper bound of exploded rows) for one global bucket size.
 
     For one key the exploded intervals are disjoint and ordered, so they
     cover at most (rows of the key) + (bucket span + 1) buckets. One light
@@ -103,6 +103,29 @@ def history_bounds(history: DataFrame, key: str, time_col: str,
     return row["top"], row["n"] + row["keys"] * (row["top"] - row["low"] + 2)
 
 
+def key_buckets(history: DataFrame, key: str, time_col: str, target_per_bucket: int = 8,
+                min_seconds: int = 1, max_seconds: int = 86400) -> DataFrame:
+    """Bucket size and top bucket per key, from each key's own version density.
+
+    A key's bucket spans about ``target_per_bucket`` of its versions (within
+    [min_seconds, max_seconds]), so a hot key gets fine buckets and a quiet
+    key coarse ones: a fact meets a handful of candidate intervals whatever
+    its key, and a key explodes into at most its version count over
+    ``target_per_bucket`` plus two buckets beyond its own versions.
+    Columns: ``_bk`` (key), ``_bsize`` (micros), ``_btop``, ``_bn``, ``_blo``.
+    """
+    t = F.unix_micros(F.col(time_col))
+    stats = history.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_bk")).agg(
+        F.count(F.lit(1)).alias("_bn"), F.min(t).alias("_blo"), F.max(t).alias("_bhi"))
+    seconds = F.floor((F.col("_bhi") - F.col("_blo")) * F.lit(target_per_bucket)
+                      / F.col("_bn") / F.lit(1_000_000))
+    size = (F.greatest(F.lit(min_seconds), F.least(F.lit(max_seconds), seconds))
+            .cast("long") * F.lit(1_000_000))
+    sized = stats.withColumn("_bsize", size)
+    return sized.withColumn("_btop", micros_bucket(F.col("_bhi"), F.col("_bsize"))).select(
+        "_bk", "_bsize", "_btop", "_bn", "_blo")
+
+
 def _interval_bounds(iv: DataFrame, size: int) -> tuple[int, int]:
     lo_micros = F.unix_micros("valid_from")
     hi_micros = F.unix_micros("valid_to") - F.lit(1)
@@ -126,7 +149,8 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
               bucket_seconds: int = HOUR,
               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
               keep_interval: bool = False,
-              bounds: tuple[int, int] | None = None) -> DataFrame:
+              bounds: tuple[int, int] | None = None,
+              buckets: DataFrame | None = None) -> DataFrame:
     """Attach to each fact the ``columns`` of the interval of its key holding ``fact_time``.
 
     ``intervals`` comes from :func:`validity_intervals` (or any table of
@@ -135,33 +159,55 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
     dropped. A null key or time matches nothing. The payload columns travel
     together, so a null field is never filled from another version.
 
-    ``bounds`` is (top bucket, upper bound of exploded rows), as given by
-    :func:`history_bounds` on the raw history; without it both are measured
-    on ``intervals``. The exploded table is broadcast only when that row bound
-    times its estimated row width is under ``max_broadcast_bytes``.
+    With ``buckets`` (from :func:`key_buckets` on the raw history) each key
+    uses its own bucket size; the small per-key table is broadcast to the
+    fact side. Otherwise one global ``bucket_seconds`` is used, with
+    ``bounds`` = (top bucket, row bound) from :func:`history_bounds`, or both
+    measured on ``intervals``. The exploded interval table is broadcast only
+    when its row bound times its estimated row width is under
+    ``max_broadcast_bytes``; otherwise the join shuffles on (key, bucket).
     """
     iv = intervals.select(
         F.col(key).alias("_ik"), "valid_from", "valid_to", *[F.col(c) for c in columns]
     )
-    size = bucket_seconds * 1_000_000
-    top, rows = bounds if bounds is not None else _interval_bounds(iv, size)
-    # Facts beyond every version change fall in one overflow bucket that
-    # holds the still-open versions.
-    overflow = top + 1
     lo_micros = F.unix_micros("valid_from")
     hi_micros = F.unix_micros("valid_to") - F.lit(1)
-    exploded = iv.withColumn(
-        "_ib",
-        F.explode(F.sequence(
+    per_key = None
+    if buckets is not None:
+        stats = buckets.agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.sum(F.col("_bn") + F.col("_btop") + F.lit(2)
+                  - micros_bucket(F.col("_blo"), F.col("_bsize"))).alias("rows"),
+        ).first()
+        table = buckets.select("_bk", "_bsize", "_btop")
+        sized = broadcast_if_small(table, max_broadcast_bytes, rows=stats["keys"])
+        if sized is not table:
+            per_key, rows = sized, stats["rows"] or 0
+    if per_key is not None:
+        with_size = iv.join(per_key, iv["_ik"] == per_key["_bk"], "inner")
+        exploded = with_size.withColumn("_ib", F.explode(F.sequence(
+            micros_bucket(lo_micros, F.col("_bsize")),
+            F.coalesce(micros_bucket(hi_micros, F.col("_bsize")), F.col("_btop") + 1),
+        ))).drop("_bk", "_bsize", "_btop")
+        staged = facts.join(per_key, facts[fact_key] == per_key["_bk"], "left")
+        staged = staged.withColumn("_fb", F.least(
+            micros_bucket(F.unix_micros(F.col(fact_time)), F.col("_bsize")), F.col("_btop") + 1
+        )).drop("_bk", "_bsize", "_btop")
+    else:
+        size = bucket_seconds * 1_000_000
+        if bounds is None:
+            bounds = _interval_bounds(iv, size)
+        top, rows = bounds
+        # Facts beyond every version change fall in one overflow bucket that
+        # holds the still-open versions.
+        overflow = top + 1
+        exploded = iv.withColumn("_ib", F.explode(F.sequence(
             micros_bucket(lo_micros, size),
             F.coalesce(micros_bucket(hi_micros, size), F.lit(overflow)),
-        )),
-    )
+        )))
+        staged = facts.withColumn(
+            "_fb", F.least(time_bucket(F.col(fact_time), bucket_seconds), F.lit(overflow)))
     exploded = broadcast_if_small(exploded, max_broadcast_bytes, rows=rows)
-
-    staged = facts.withColumn(
-        "_fb", F.least(time_bucket(F.col(fact_time), bucket_seconds), F.lit(overflow))
-    )
     cond = (
         (staged[fact_key] == exploded["_ik"])
         & (staged["_fb"] == exploded["_ib"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.scalars import kilograms, ts_text
 from sluice.operators.keyed import top_n_per_group
-from sluice.operators.versions import asof_join, history_bounds, micros_bucket, validity_intervals
+from sluice.operators.versions import asof_join, key_buckets, micros_bucket, validity_intervals
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 from sluice.sources.wide_column import latest_cell_values, typed_cell
@@ -45,9 +45,9 @@ def price_orders(orders: DataFrame, rates: DataFrame, how: str = "inner",
     Adds rate_id, op, rate, gdp, currency_time and country of the version.
     """
     intervals = rate_intervals(rates, deletes_are_versions)
-    bounds = history_bounds(rates, "currency_name", "currency_time")
+    buckets = key_buckets(rates, "currency_name", "currency_time")
     return asof_join(orders, intervals, "currency", at, "currency_name", VERSION_COLUMNS, how,
-                     bounds=bounds)
+                     buckets=buckets)
 
 
 def country_attributes(cells: DataFrame) -> DataFrame:

@@ -86,3 +86,26 @@ def test_day_bucket_sink_replay_and_text_dt(spark, odd, scratch):
     back = read_day_buckets(spark, scratch)
     assert back.count() == orders.count()
     assert back.where("dt = '00000000'").count() == orders.where("order_time IS NULL").count()
+
+
+def test_per_key_buckets_agree_with_global_buckets_on_skewed_history(spark):
+    from sluice.operators.versions import key_buckets
+
+    # Made-up history: one hot key with a version every second for an hour,
+    # one quiet key with three versions over a week, and a delete.
+    hot = [("H", i, i, "d" if i == 1800 else "u") for i in range(3600)]
+    quiet = [("Q", 10_000 + i, i * 200_000, "u") for i in range(3)]
+    history = spark.createDataFrame(hot + quiet, "k string, id int, t long, op string") \
+        .withColumn("ts", F.timestamp_seconds("t")).withColumn("v", F.col("id") * 10)
+    iv = validity_intervals(history, "k", "ts", "id", F.col("op") == "d")
+    facts = spark.range(0, 700_000, 997).select(
+        F.col("id").alias("f"), F.when(F.col("id") % 2 == 0, "H").otherwise("Q").alias("k"),
+        F.timestamp_seconds(F.col("id") / 150).alias("ft"))
+    buckets = key_buckets(history, "k", "ts")
+    sizes = {r._bk: r._bsize for r in buckets.collect()}
+    assert sizes["H"] < sizes["Q"]
+    adaptive = asof_join(facts, iv, "k", "ft", "k", ["id", "v"], buckets=buckets)
+    fixed = asof_join(facts, iv, "k", "ft", "k", ["id", "v"], bucket_seconds=3600)
+    got = sorted(tuple(r) for r in adaptive.select("f", "id", "v").collect())
+    want = sorted(tuple(r) for r in fixed.select("f", "id", "v").collect())
+    assert got == want and any(r[1] is not None for r in got)
