@@ -27,7 +27,8 @@ from sluice.sources.wide_column import latest_cell_values, typed_cell
 VERSION_COLUMNS = ["rate_id", "op", "rate", "gdp", "currency_time", "country"]
 
 
-def rate_intervals(rates: DataFrame, deletes_are_versions: bool = False) -> DataFrame:
+def rate_intervals(rates: DataFrame, deletes_are_versions: bool = False,
+                   rows: int | None = None) -> DataFrame:
     """Validity intervals of the currency history, keyed by currency code.
 
     By default a delete row only ends the previous version; with
@@ -35,7 +36,8 @@ def rate_intervals(rates: DataFrame, deletes_are_versions: bool = False) -> Data
     a lookup can tell "deleted" from "never existed".
     """
     is_delete = None if deletes_are_versions else (F.col("op") == "d")
-    return validity_intervals(rates, "currency_name", "currency_time", "rate_id", is_delete)
+    return validity_intervals(rates, "currency_name", "currency_time", "rate_id", is_delete,
+                              rows=rows)
 
 
 def price_orders(orders: DataFrame, rates: DataFrame, how: str = "inner",
@@ -44,7 +46,8 @@ def price_orders(orders: DataFrame, rates: DataFrame, how: str = "inner",
 
     Adds rate_id, op, rate, gdp, currency_time and country of the version.
     """
-    intervals = rate_intervals(rates, deletes_are_versions)
+    # The raw history's row count comes from Parquet metadata.
+    intervals = rate_intervals(rates, deletes_are_versions, rows=rates.count())
     buckets = key_buckets(rates, "currency_name", "currency_time")
     return asof_join(orders, intervals, "currency", at, "currency_name", VERSION_COLUMNS, how,
                      buckets=buckets)

@@ -32,14 +32,15 @@ def _expected(versions, facts):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
-@given(cases(), st.sampled_from([1, 7, 3600]))
-def test_asof_equals_brute_force(spark, case, bucket_seconds):
+@given(cases(), st.sampled_from([1, 7, 3600]), st.booleans())
+def test_asof_equals_brute_force(spark, case, bucket_seconds, single_window):
     versions, facts = case
     hist = spark.createDataFrame(versions, "k string, id int, t int, op string, v int") \
         .withColumn("ts", F.timestamp_seconds("t"))
     fdf = spark.createDataFrame(facts, "f int, k string, t int") \
         .withColumn("ft", F.timestamp_seconds("t"))
-    iv = validity_intervals(hist, "k", "ts", "id", F.col("op") == "d", bucket_seconds=bucket_seconds)
+    iv = validity_intervals(hist, "k", "ts", "id", F.col("op") == "d", bucket_seconds=bucket_seconds,
+                            rows=len(versions) if single_window else None)
     want = _expected(versions, facts)
     fixed = asof_join(fdf, iv, "k", "ft", "k", ["id", "v"], bucket_seconds=bucket_seconds)
     adaptive = asof_join(fdf, iv, "k", "ft", "k", ["id", "v"],
