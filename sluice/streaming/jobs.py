@@ -363,3 +363,48 @@ def start_document_routing(lines: DataFrame, index_root: str, checkpoint: str,
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=f"{flush_seconds} seconds")
     return writer.start()
+
+
+def start_windowed_gmv_to_database(orders: DataFrame, rates: DataFrame, url: str, table: str,
+                                   checkpoint: str, late_delay: str | None = None,
+                                   driver: str | None = None,
+                                   available_now: bool = True) -> StreamingQuery:
+    """The flagship as a stream upserted into a database table by its group key."""
+    from sluice.sinks import jdbc
+
+    timed = orders.where(F.col("order_time").isNotNull())
+    if late_delay:
+        timed = timed.withWatermark("order_time", late_delay)
+    grouped = price_orders(timed, rates).groupBy(
+        F.window("order_time", "10 seconds").end.alias("window_end"),
+        "item", "currency_time", "rate", "gdp",
+    ).agg(F.count(F.lit(1)).alias("order_cnt"), F.sum(kilograms(F.col("amount"))).alias("kg"))
+    rows = grouped.select(
+        ts_text(F.col("window_end")).alias("log_ts"), "item", "order_cnt", "currency_time",
+        "rate", (F.col("kg") * F.col("rate")).cast("decimal(38,18)").alias("gmv"), "gdp")
+    keys = ["log_ts", "item", "currency_time", "rate", "gdp"]
+    sink = jdbc.upsert_sink(url, table, keys, rows.columns, driver or jdbc.DERBY_DRIVER)
+    return _run(rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+                available_now)
+
+
+def start_running_gmv_to_database(orders: DataFrame, rates: DataFrame, url: str, table: str,
+                                  checkpoint: str, driver: str | None = None,
+                                  available_now: bool = True) -> StreamingQuery:
+    """Running per-item totals, upserted by item as orders arrive."""
+    from sluice.sinks import jdbc
+
+    grouped = price_orders(orders, rates).groupBy("item").agg(
+        F.max(F.col("order_time") + F.expr("INTERVAL 1 SECOND")).alias("last_ts"),
+        F.count(F.lit(1)).alias("order_cnt"),
+        F.max("currency_time").alias("currency_time"),
+        F.sum(F.col("amount") * F.lit(1000.0)).alias("kg"),
+        F.max("rate").alias("max_rate"),
+        F.max("gdp").alias("gdp"),
+    )
+    rows = grouped.select(
+        ts_text(F.col("last_ts")).alias("log_ts"), "item", "order_cnt", "currency_time",
+        (F.col("kg") * F.col("max_rate").cast("double")).alias("gmv"), "gdp")
+    sink = jdbc.upsert_sink(url, table, ["item"], rows.columns, driver or jdbc.DERBY_DRIVER)
+    return _run(rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+                available_now)

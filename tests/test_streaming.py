@@ -163,3 +163,23 @@ def test_clock_buckets_hold_every_message(spark, odd):
     assert out.count() == read_table(spark, odd, "order_stream").count()
     hours = [r.hour for r in out.select("hour").distinct().collect()]
     assert hours and all(re.fullmatch(r"\d{4}-\d{2}-\d{2}--\d{2}", h) for h in hours)
+
+
+def test_gmv_streams_upsert_into_database(spark, odd, scratch):
+    from sluice.plans.connectors import derby_url
+    from sluice.sinks import jdbc
+
+    topic = os.path.join(scratch, "topic")
+    write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 16 * 86400, topic)
+    rates = read_table(spark, odd, "currency_rates")
+    url = derby_url("gmv_upsert_test")
+    jobs.start_windowed_gmv_to_database(slice_stream(spark, topic, SCHEMAS["order_stream"]), rates,
+                                        url, "WINDOWED_GMV",
+                                        os.path.join(scratch, "c1")).awaitTermination()
+    jobs.start_running_gmv_to_database(slice_stream(spark, topic, SCHEMAS["order_stream"]), rates,
+                                       url, "RUNNING_GMV",
+                                       os.path.join(scratch, "c2")).awaitTermination()
+    windowed = jdbc.read_table(spark, url, "WINDOWED_GMV")
+    assert_same_rows(windowed.collect(), orders.windowed_gmv(spark, odd).collect())
+    running = jdbc.read_table(spark, url, "RUNNING_GMV")
+    assert_same_rows(running.collect(), orders.running_gmv(spark, odd).collect())
