@@ -73,8 +73,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The same table as a file stream, one micro-batch per new file set."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The same table as a file stream over ``folder``, taking only its own files.
+
+    A file stream watches a directory; new files named like the table
+    (``<name>.parquet`` or ``<name>-*.parquet``) become new micro-batches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder)

@@ -183,3 +183,14 @@ def test_gmv_streams_upsert_into_database(spark, odd, scratch):
     assert_same_rows(windowed.collect(), orders.windowed_gmv(spark, odd).collect())
     running = jdbc.read_table(spark, url, "RUNNING_GMV")
     assert_same_rows(running.collect(), orders.running_gmv(spark, odd).collect())
+
+
+def test_table_stream_reads_only_its_table(spark, odd):
+    from sluice.sources.tables import read_table_stream
+
+    stream = read_table_stream(spark, odd, "order_states")
+    q = stream.writeStream.format("memory").queryName("states_stream_probe") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.sql("SELECT count(*) AS n FROM states_stream_probe").first().n
+    assert got == read_table(spark, odd, "order_states").count()
