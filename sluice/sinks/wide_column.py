@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.streaming.keyed_store import read_store, write_changes
+from sluice.streaming.keyed_store import COMPACT_EVERY, read_store, write_changes
 
 CELL_KEYS = ["rowkey", "family", "qualifier"]
 
@@ -50,7 +50,7 @@ def write_cells(rows: DataFrame, rowkey: Column, family: str, fields: dict[str,
         F.struct(F.lit(batch_id).cast("long").alias("batch"), F.col("_order").alias("order"),
                  F.coalesce(F.col("c.v"), F.lit("")).alias("value")).alias("seq"),
     )
-    write_changes(cells, store, batch_id)
+    write_changes(cells, store, batch_id, CELL_KEYS, COMPACT_EVERY)
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:

@@ -23,7 +23,7 @@ from sluice.plans.orders import price_orders
 from sluice.session import job_folder, use_utc
 from sluice.sinks.files import write_batch_partitioned
 from sluice.sources.tables import SCHEMAS, read_table
-from sluice.streaming.keyed_store import read_store, write_changes
+from sluice.streaming.keyed_store import COMPACT_EVERY, read_store, write_changes
 from sluice.streaming.replay import slice_stream, write_slices_in_order
 
 GMV_KEYS = ["window_end", "item", "currency_time", "rate", "gdp"]
@@ -61,7 +61,7 @@ def start_windowed_gmv(orders: DataFrame, rates: DataFrame, store: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*GMV_KEYS, "order_cnt", "kg", F.lit(True).alias("live"),
                             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, store, batch_id)
+        write_changes(rows, store, batch_id, GMV_KEYS, COMPACT_EVERY)
 
     return _run(grouped.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
                 available_now)
@@ -93,7 +93,7 @@ def start_cdc_replicate(changes: DataFrame, store: str, checkpoint: str,
         compact = events.groupBy("order_number").agg(
             F.max_by(F.struct(*cols), F.col("seq")).alias("_row"), F.max("seq").alias("seq")
         ).select("order_number", "_row.*", "seq")
-        write_changes(compact, store, batch_id)
+        write_changes(compact, store, batch_id, ["order_number"], COMPACT_EVERY)
 
     return _run(changes.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -338,7 +338,8 @@ def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpo
                             F.col("n").cast("string").alias("index_value"),
                             F.lit(True).alias("live"),
                             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, store, batch_id)
+        write_changes(rows, store, batch_id, ["index_time", "city_code", "vehicle_level"],
+                      COMPACT_EVERY)
 
     writer = grouped.writeStream.outputMode("update").foreachBatch(sink)
     return _run(writer, checkpoint, available_now)

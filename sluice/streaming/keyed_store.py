@@ -19,26 +19,60 @@ from pyspark.sql import functions as F
 from sluice.operators.keyed import latest_per_key
 
 
-def write_changes(changes: DataFrame, root: str, batch_id: int) -> str:
-    """Store one batch of keyed changes (columns: keys, ``live``, ``seq``, payload)."""
+# Batches between snapshots of a keyed store written by the streaming jobs.
+COMPACT_EVERY = 20
+
+
+def write_changes(changes: DataFrame, root: str, batch_id: int,
+                  keys: Sequence[str] | None = None,
+                  compact_every: int | None = None) -> str:
+    """Store one batch of keyed changes (columns: keys, ``live``, ``seq``, payload).
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    writes a snapshot (see :func:`compact`).
+    """
     target = os.path.join(root, f"batch={batch_id}")
     changes.write.mode("overwrite").parquet(target)
+    if keys and compact_every and (batch_id + 1) % compact_every == 0:
+        compact(changes.sparkSession, root, keys, batch_id)
     return target
 
 
-def list_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids stored under ``root``, from the cluster file system's listing."""
+def compact(spark: SparkSession, root: str, keys: Sequence[str], upto_batch: int) -> str | None:
+    """Write the newest change per key of batches up to ``upto_batch`` as a snapshot.
+
+    Tombstones are kept, so a later read still knows a key was deleted. Reads
+    then start from the newest snapshot, and their cost follows the number
+    of keys instead of the length of the history. Writing the same snapshot
+    again gives the same files, so a replayed batch may compact again.
+    """
+    current = read_store(spark, root, keys, keep_tombstones=True, before_batch=upto_batch + 1)
+    if current is None:
+        return None
+    target = os.path.join(root, "_snapshots", f"upto={upto_batch}")
+    current.write.mode("overwrite").parquet(target)
+    return target
+
+
+def list_snapshots(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(p.split("=", 1)[1])
+                  for p in _list_dirs(spark, os.path.join(root, "_snapshots"))
+                  if p.startswith("upto="))
+
+
+def _list_dirs(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+
+def list_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids stored under ``root``, from the cluster file system's listing."""
+    return sorted(int(n.split("=", 1)[1]) for n in _list_dirs(spark, root)
+                  if n.startswith("batch="))
 
 
 def read_store(spark: SparkSession, root: str, keys: Sequence[str], schema: str | None = None,
@@ -51,15 +85,26 @@ def read_store(spark: SparkSession, root: str, keys: Sequence[str], schema: str
     ``where`` filters the changes before the reduction (e.g. to a few days).
     Returns None when no batch is stored yet.
     """
-    batches = [b for b in list_batches(spark, root) if before_batch is None or b < before_batch]
-    if not batches:
+    limit = before_batch if before_batch is not None else None
+    snaps = [u for u in list_snapshots(spark, root) if limit is None or u < limit]
+    start = max(snaps) if snaps else None
+    batches = [b for b in list_batches(spark, root)
+               if (limit is None or b < limit) and (start is None or b > start)]
+    if not batches and start is None:
         return None
     reader = spark.read.option("basePath", root)
     if schema:
         reader = reader.schema(schema)
-    changes = reader.parquet(*[os.path.join(root, f"batch={b}") for b in batches])
-    if "batch" in changes.columns:
-        changes = changes.drop("batch")
+    parts = []
+    if batches:
+        changes = reader.parquet(*[os.path.join(root, f"batch={b}") for b in batches])
+        parts.append(changes.drop("batch") if "batch" in changes.columns else changes)
+    if start is not None:
+        snap_reader = spark.read.schema(schema) if schema else spark.read
+        parts.append(snap_reader.parquet(os.path.join(root, "_snapshots", f"upto={start}")))
+    changes = parts[0]
+    for extra in parts[1:]:
+        changes = changes.unionByName(extra, allowMissingColumns=True)
     if where is not None:
         changes = changes.where(where)
     latest = latest_per_key(changes, list(keys), [F.col("seq")])

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.scalars import kilograms
 from sluice.operators.keyed import top_n_per_group
 from sluice.plans.orders import order_dedup, price_orders
-from sluice.streaming.keyed_store import list_batches, read_store, write_changes
+from sluice.streaming.keyed_store import COMPACT_EVERY, list_batches, read_store, write_changes
 
 Loader = Callable[[], DataFrame]
 
@@ -179,7 +179,7 @@ def start_top_items_daily(orders: DataFrame, rates: DataFrame, totals: str, top:
             F.lit(True).alias("live"),
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"),
         )
-        write_changes(updated, totals, batch_id)
+        write_changes(updated, totals, batch_id, ["day", "item"], COMPACT_EVERY)
         now = read_store(spark, totals, ["day", "item"], TOTALS_SCHEMA,
                          before_batch=batch_id + 1, where=in_days)
         ranked = top_n_per_group(now, ["day"], [F.col("gmv").desc(), F.col("item").asc()], n) \
@@ -191,7 +191,7 @@ def start_top_items_daily(orders: DataFrame, rates: DataFrame, totals: str, top:
         gone = old.join(ranked, ["day", "rank"], "left_anti")
         rows = ranked.select("*", F.lit(True).alias("live"), seq).unionByName(
             gone.select("*", F.lit(False).alias("live"), seq))
-        write_changes(rows, top, batch_id)
+        write_changes(rows, top, batch_id, ["day", "rank"], COMPACT_EVERY)
         left = old.join(ranked, ["day", "item"], "left_anti").select(
             F.lit("-D").alias("op"), "day", "rank", "item", "gmv")
         entered = ranked.join(old, ["day", "item"], "left_anti").select(
@@ -226,7 +226,7 @@ def start_order_dedup(orders: DataFrame, store: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("order_id", "_row.*", F.lit(True).alias("live"),
                             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, store, batch_id)
+        write_changes(rows, store, batch_id, ["order_id"], COMPACT_EVERY)
 
     writer = first.writeStream.outputMode("update").foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
@@ -331,7 +331,7 @@ def start_net_product_sales(messages: DataFrame, state_log: str, detail_log: str
         rows = merged.select(
             "*", (F.col("rows_n") > 0).alias("live"),
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, sums, batch_id)
+        write_changes(rows, sums, batch_id, SALES_KEYS, COMPACT_EVERY)
 
     return _start(messages, sink, checkpoint, available_now)
 
@@ -363,7 +363,7 @@ def start_current_rates(rates: DataFrame, store: str, checkpoint: str,
             "currency_name", "_r.*", (F.col("_r.op") != "d").alias("live"),
             F.struct(F.col("_r.currency_time").alias("t"), F.col("_r.rate_id").alias("id"))
             .alias("seq"))
-        write_changes(rows, store, batch_id)
+        write_changes(rows, store, batch_id, ["currency_name"], COMPACT_EVERY)
 
     return _start(rates, sink, checkpoint, available_now)
 
@@ -378,46 +378,74 @@ def read_current_rates(spark: SparkSession, store: str) -> DataFrame:
 # Live aggregates over a change log, with retractions
 # ---------------------------------------------------------------------------
 
-def start_live_quantity_by_product(changes: DataFrame, replica: str, sums: str, changelog: str,
+DELTA_SCHEMA = "product_id BIGINT, sign INT, quantity INT"
+ORDER_STATE_SCHEMA = ("live BOOLEAN, product_id BIGINT, quantity INT, ts_ms BIGINT, "
+                      "offset BIGINT, step INT")
+
+
+def _order_deltas(key, batches, state):
+    """Per order number: the signed rows its newest events add to and take from
+    the per-product totals. The order's current row lives in the state store."""
+    import pandas as pd
+
+    events = pd.concat(list(batches), ignore_index=True)
+    # Missing source times sort first, as in the batch reduction.
+    events = events.sort_values(["ts_ms", "offset", "step"], kind="stable", na_position="first")
+    last = events.iloc[-1]
+    def order(ts, offset, step):
+        return (ts is not None and not pd.isna(ts), -1 if ts is None or pd.isna(ts) else ts,
+                offset, step)
+
+    new_seq = order(last["ts_ms"], last["offset"], last["step"])
+    old = state.get if state.exists else None
+    out = []
+    if old is not None and order(*old[3:6]) >= new_seq:
+        return
+    if old is not None and old[0]:
+        out.append((old[1], -1, old[2]))
+    if bool(last["live"]):
+        out.append((last["product_id"], 1, last["quantity"]))
+    state.update((bool(last["live"]),
+                  None if pd.isna(last["product_id"]) else int(last["product_id"]),
+                  None if pd.isna(last["quantity"]) else int(last["quantity"]),
+                  None if pd.isna(last["ts_ms"]) else int(last["ts_ms"]),
+                  int(last["offset"]), int(last["step"])))
+    if out:
+        yield pd.DataFrame(out, columns=["product_id", "sign", "quantity"]).astype(
+            {"product_id": "Int64", "sign": "int32", "quantity": "Int32"})
+
+
+def start_live_quantity_by_product(changes: DataFrame, sums: str, changelog: str,
                                    checkpoint: str,
                                    available_now: bool = True) -> StreamingQuery:
     """Order count and quantity per product over the live order table, as a stream.
 
-    Each batch updates the order replica, then takes the touched orders'
-    rows before and after it, adds the difference to the per-product sums and
-    writes a changelog: -U and +U when a product's result changes, +I for a
-    new product and -D when its last live order is deleted or moved away.
+    Each order's current row is kept in the streaming state store, keyed by
+    order number: a batch's events for an order retract its old row and add
+    its new one, so work per batch follows the batch, not the history. The
+    signed rows are summed per product and added to the stored totals, and a
+    changelog records -U and +U when a product's result changes, +I for a new
+    product and -D when its last live order is deleted or moved away.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     from sluice.operators.changelog import keyed_events
 
+    events = keyed_events(changes).select(
+        "order_number", "live", "product_id", "quantity",
+        F.col("seq.ts_ms").alias("ts_ms"), F.col("seq.offset").alias("offset"),
+        F.col("seq.step").alias("step"))
+    deltas = events.groupBy("order_number").applyInPandasWithState(
+        _order_deltas, DELTA_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = keyed_events(batch)
-        cols = [c for c in events.columns if c not in ("order_number", "seq")]
-        compact = events.groupBy("order_number").agg(
-            F.max_by(F.struct(*cols), F.col("seq")).alias("_r"), F.max("seq").alias("seq")
-        ).select("order_number", "_r.*", "seq").persist()
-        touched = compact.select("order_number")
-
-        def live_rows(upto: int) -> DataFrame | None:
-            rows = read_store(spark, replica, ["order_number"], before_batch=upto)
-            if rows is None:
-                return None
-            return rows.join(touched, "order_number", "left_semi").select(
-                "product_id", "quantity")
-
-        before = live_rows(batch_id)
-        write_changes(compact, replica, batch_id)
-        after = live_rows(batch_id + 1)
-        signed = after.select("*", F.lit(1).alias("s"))
-        if before is not None:
-            signed = signed.unionByName(before.select("*", F.lit(-1).alias("s")))
-        delta = signed.groupBy("product_id").agg(
-            F.sum("s").alias("d_cnt"),
-            F.sum(F.col("s") * F.col("quantity").isNotNull().cast("int")).alias("d_qn"),
-            F.sum(F.col("s") * F.col("quantity")).alias("d_qs"),
+        delta = batch.groupBy("product_id").agg(
+            F.sum("sign").alias("d_cnt"),
+            F.sum(F.col("sign") * F.col("quantity").isNotNull().cast("int")).alias("d_qn"),
+            F.sum(F.col("sign") * F.col("quantity")).alias("d_qs"),
         ).where((F.col("d_cnt") != 0) | (F.col("d_qn") != 0)
-                | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
+                | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0)).persist()
         old = read_store(spark, sums, ["product_id"], before_batch=batch_id)
         if old is None:
             old = spark.createDataFrame(
@@ -436,7 +464,8 @@ def start_live_quantity_by_product(changes: DataFrame, replica: str, sums: str,
         ).persist()
         seq = F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq")
         write_changes(new.select("product_id", "order_cnt", "qty_n", "qty_sum",
-                                 (F.col("order_cnt") > 0).alias("live"), seq), sums, batch_id)
+                                 (F.col("order_cnt") > 0).alias("live"), seq), sums, batch_id,
+                      ["product_id"], COMPACT_EVERY)
         old_q = F.when(F.col("old_qn") > 0, F.col("old_qs"))
         new_q = F.when(F.col("qty_n") > 0, F.col("qty_sum"))
         had, has = F.coalesce(F.col("old_cnt"), F.lit(0)) > 0, F.col("order_cnt") > 0
@@ -454,9 +483,9 @@ def start_live_quantity_by_product(changes: DataFrame, replica: str, sums: str,
             "product_id", "r.op", "r.order_cnt", "r.quantity"
         ).write.mode("overwrite").parquet(_batch_folder(changelog, batch_id))
         new.unpersist()
-        compact.unpersist()
+        delta.unpersist()
 
-    return _start(changes, sink, checkpoint, available_now)
+    return _start(deltas, sink, checkpoint, available_now)
 
 
 def read_live_quantity_by_product(spark: SparkSession, sums: str) -> DataFrame:

@@ -109,3 +109,30 @@ def test_per_key_buckets_agree_with_global_buckets_on_skewed_history(spark):
     got = sorted(tuple(r) for r in adaptive.select("f", "id", "v").collect())
     want = sorted(tuple(r) for r in fixed.select("f", "id", "v").collect())
     assert got == want and any(r[1] is not None for r in got)
+
+
+def test_keyed_store_snapshots_do_not_change_reads(spark, scratch):
+    from sluice.streaming.keyed_store import compact, list_snapshots, read_store, write_changes
+
+    def batch(rows, b):
+        df = spark.createDataFrame(rows, "k string, v int, live boolean")
+        return df.withColumn("seq", F.struct(F.lit(b).cast("long").alias("batch")))
+
+    # Made-up changes: updates, a delete, a re-insert and a key that stays deleted.
+    changes = [
+        [("a", 1, True), ("b", 1, True), ("c", 1, True)],
+        [("a", 2, True), ("b", None, False)],
+        [("b", 3, True), ("c", None, False)],
+        [("a", 4, True), ("d", 1, True)],
+    ]
+    plain, snap = os.path.join(scratch, "plain"), os.path.join(scratch, "snap")
+    for i, rows in enumerate(changes):
+        write_changes(batch(rows, i), plain, i)
+        write_changes(batch(rows, i), snap, i, ["k"], compact_every=2)
+    assert list_snapshots(spark, snap) == [1, 3]
+    compact(spark, snap, ["k"], 3)
+    for before in (None, 1, 2, 3, 4):
+        want = read_store(spark, plain, ["k"], before_batch=before)
+        got = read_store(spark, snap, ["k"], before_batch=before)
+        rows = lambda df: sorted((r.k, r.v) for r in df.collect()) if df is not None else None
+        assert rows(got) == rows(want), before

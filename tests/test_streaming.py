@@ -10,7 +10,9 @@ from sluice.streaming.replay import slice_stream, write_slices_in_order
 from oracle import assert_same_rows
 
 
-def test_cdc_stream_with_restart_equals_batch(spark, odd, scratch):
+def test_cdc_stream_with_restart_equals_batch(spark, odd, scratch, monkeypatch):
+    # Snapshot the store every two batches so reads cross snapshots too.
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     changes = read_table(spark, odd, "order_changes")
     mid = changes.agg(F.expr("percentile_approx(unix_seconds(msg_time), 0.5)")).first()[0]
     topic, store, ckpt = (os.path.join(scratch, p) for p in ("topic", "store", "ckpt"))
