@@ -9,8 +9,13 @@
 * The current currency table maintained as versions arrive.
 * Live order count and quantity per product with -U/+U/-D retractions.
 
-All of them write per-batch folders with overwrite and read only earlier
-batches back, so a replayed batch reproduces its own output exactly.
+Per-order state that a retraction needs (an order's current row, or its
+latest state and lines) lives in Spark's state store through
+``applyInPandasWithState``, so the work of a batch follows the batch, not the
+history. Outputs go to per-batch folders written with overwrite, and stores
+are read only up to earlier batches (from their newest snapshot), so a
+replayed batch reproduces its own output exactly. At scale, set the state
+store provider to RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -250,69 +255,85 @@ def dedup_batch(orders: DataFrame) -> DataFrame:
 SALES_KEYS = ["create_date", "product_code"]
 
 
-def _sales_contribution(states: DataFrame, details: DataFrame) -> DataFrame:
-    """Per (creation day, product): row count, non-null quantity count and sum,
-    over the given orders' latest states that are not cancelled."""
-    from sluice.plans.order_states import CANCELLED, creation_day, latest_states
+SALES_DELTA_SCHEMA = "create_date STRING, product_code STRING, sign INT, quantity INT"
+ORDER_LINES_STATE_SCHEMA = (
+    "update_time STRING, state_offset BIGINT, order_state INT, create_time STRING, "
+    "lines ARRAY<STRUCT<offset: BIGINT, product_code: STRING, quantity: INT>>"
+)
 
-    latest = latest_states(states).where(F.col("order_state") != CANCELLED).select(
-        "order_no", creation_day(F.col("create_time")).alias("create_date"))
-    lines = details.select(F.col("order_no").alias("_o"), "product_code", "quantity")
-    joined = latest.join(lines, latest["order_no"] == lines["_o"], "left")
-    return joined.groupBy(*SALES_KEYS).agg(
-        F.count(F.lit(1)).alias("rows_n"),
-        F.count("quantity").alias("qty_n"),
-        F.sum("quantity").cast("bigint").alias("qty_sum"),
-    )
 
+def _contribution(state_row, lines):
+    """Signed-free rows an order adds to the sales totals: one per line, or one
+    row without a product when it has no lines; nothing if cancelled or unknown."""
+    from sluice.plans.order_states import CANCELLED
 
-def start_net_product_sales(messages: DataFrame, state_log: str, detail_log: str, sums: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    if state_row is None or state_row[2] == CANCELLED:
+        return []
+    day = state_row[3][:10] if state_row[3] is not None else None
+    if not lines:
+        return [(day, None, None)]
+    return [(day, code, qty) for _, code, qty in lines]
+
+
+def _order_sales_deltas(key, batches, state):
+    """Per order number: retract its old contribution and add its new one.
+
+    The latest state message and the order's lines live in the state store;
+    lines are kept by offset, so a replayed message is not counted twice.
+    """
+    import pandas as pd
+
+    msgs = pd.concat(list(batches), ignore_index=True)
+    old = state.get if state.exists else None
+    latest = None if old is None or old[0] is None else (old[0], old[1], old[2], old[3])
+    lines = {} if old is None else {ln[0]: (ln[0], ln[1], ln[2]) for ln in (old[4] or [])}
+    before = _contribution(latest, sorted(lines.values()))
+    for m in msgs.itertuples(index=False):
+        if m.kind == "state":
+            cand = (m.update_time, int(m.msg_offset), int(m.order_state), m.create_time)
+            if latest is None or (cand[0], cand[1]) > (latest[0], latest[1]):
+                latest = cand
+        else:
+            qty = None if pd.isna(m.quantity) else int(m.quantity)
+            lines[int(m.msg_offset)] = (int(m.msg_offset), m.product_code, qty)
+    after = _contribution(latest, sorted(lines.values()))
+    state.update((*(latest if latest is not None else (None, None, None, None)),
+                  [list(v) for v in sorted(lines.values())]))
+    rows = [(d, c, -1, q) for d, c, q in before] + [(d, c, 1, q) for d, c, q in after]
+    if rows:
+        yield pd.DataFrame(rows, columns=["create_date", "product_code", "sign", "quantity"]) \
+            .astype({"sign": "int32", "quantity": "Int32"})
+
+
+def start_net_product_sales(messages: DataFrame, sums: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
     """Quantity per creation day and product over orders not cancelled in the end.
 
     ``messages`` carries both order state and order line messages, tagged by
-    ``kind`` ('state' or 'detail') with their own columns. Each batch appends
-    its messages to two logs, recomputes the contribution of only the orders
-    it touched (before and after the batch), and adds the difference to the
-    stored sums; a later cancellation therefore retracts the order's
-    quantities, and a group whose last row is retracted is deleted.
+    ``kind`` ('state' or 'detail') with their own columns. Per order number
+    the streaming state store keeps its latest state and its lines; each batch
+    retracts a touched order's old contribution and adds its new one, so a
+    later cancellation removes the order's quantities. The signed rows are
+    summed per (creation day, product) and added to the stored totals; a group
+    whose last row is retracted is deleted.
     """
-    state_cols = ["msg_offset", "order_no", "order_state", "pay_time", "create_time",
-                  "update_time"]
-    detail_cols = ["msg_offset", "order_no", "product_code", "quantity", "create_time",
-                   "update_time"]
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    deltas = messages.select(
+        "kind", "order_no", "msg_offset", "order_state", "create_time", "update_time",
+        "product_code", "quantity",
+    ).groupBy("order_no").applyInPandasWithState(
+        _order_sales_deltas, SALES_DELTA_SCHEMA, ORDER_LINES_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.where(F.col("kind") == "state").select(*state_cols).write.mode("overwrite") \
-            .parquet(_batch_folder(state_log, batch_id))
-        batch.where(F.col("kind") == "detail").select(*detail_cols).write.mode("overwrite") \
-            .parquet(_batch_folder(detail_log, batch_id))
-        touched = batch.select("order_no").distinct()
-
-        def logged(root: str, cols: list[str], upto: int) -> DataFrame:
-            ids = [b for b in list_batches(spark, root) if b <= upto]
-            df = spark.read.option("basePath", root).parquet(
-                *[_batch_folder(root, b) for b in ids]).select(*cols)
-            return df.join(touched, "order_no", "left_semi")
-
-        def contribution(upto: int) -> DataFrame:
-            return _sales_contribution(logged(state_log, state_cols, upto),
-                                       logged(detail_log, detail_cols, upto))
-
-        after = contribution(batch_id)
-        earlier = [b for b in list_batches(spark, state_log) if b < batch_id]
-        if earlier:
-            before = contribution(earlier[-1]).select(
-                *SALES_KEYS, *[(-F.col(c)).alias(c) for c in ("rows_n", "qty_n", "qty_sum")])
-            delta = after.unionByName(before)
-        else:
-            delta = after
-        delta = delta.groupBy(*SALES_KEYS).agg(
-            F.sum("rows_n").alias("d_rows"), F.sum("qty_n").alias("d_qn"),
-            F.sum("qty_sum").alias("d_qs"))
-        delta = delta.where((F.col("d_rows") != 0) | (F.col("d_qn") != 0)
-                            | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
+        delta = batch.groupBy(*SALES_KEYS).agg(
+            F.sum("sign").alias("d_rows"),
+            F.sum(F.col("sign") * F.col("quantity").isNotNull().cast("int")).alias("d_qn"),
+            F.sum(F.col("sign") * F.col("quantity")).alias("d_qs"),
+        ).where((F.col("d_rows") != 0) | (F.col("d_qn") != 0)
+                | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
         old = read_store(spark, sums, SALES_KEYS, before_batch=batch_id)
         if old is None:
             old = spark.createDataFrame(
@@ -322,7 +343,8 @@ def start_net_product_sales(messages: DataFrame, state_log: str, detail_log: str
         cond = F.col("d.create_date").eqNullSafe(F.col("o.create_date")) & \
             F.col("d.product_code").eqNullSafe(F.col("o.product_code"))
         merged = delta.alias("d").join(old.alias("o"), cond, "left").select(
-            F.col("d.create_date").alias("create_date"), F.col("d.product_code").alias("product_code"),
+            F.col("d.create_date").alias("create_date"),
+            F.col("d.product_code").alias("product_code"),
             (F.coalesce(F.col("o.rows_n"), F.lit(0)) + F.col("d_rows")).alias("rows_n"),
             (F.coalesce(F.col("o.qty_n"), F.lit(0)) + F.col("d_qn")).alias("qty_n"),
             (F.coalesce(F.col("o.qty_sum"), F.lit(0)) + F.coalesce(F.col("d_qs"), F.lit(0)))
@@ -333,7 +355,7 @@ def start_net_product_sales(messages: DataFrame, state_log: str, detail_log: str
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
         write_changes(rows, sums, batch_id, SALES_KEYS, COMPACT_EVERY)
 
-    return _start(messages, sink, checkpoint, available_now)
+    return _start(deltas, sink, checkpoint, available_now)
 
 
 def read_net_product_sales(spark: SparkSession, sums: str) -> DataFrame:
