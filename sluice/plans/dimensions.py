@@ -135,3 +135,45 @@ def wide_column_export(spark: SparkSession, folder: str) -> DataFrame:
             "update_time": ts_text(F.col("update_time")),
         },
     )
+
+
+def currency_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily open, high, low and close rate per currency from its version history.
+
+    Versions are the non-delete rows; a day's open and close are its first and
+    last version by (currency_time, rate_id). Null rates are ignored by high
+    and low, but an open or close version with a null rate gives null.
+    """
+    use_utc(spark)
+    rates = read_table(spark, folder, "currency_rates").where(F.col("op") != "d")
+    order = F.struct("currency_time", "rate_id")
+    return rates.groupBy("currency_name", F.to_date("currency_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("rate", order).alias("open_rate"),
+        F.max("rate").alias("high_rate"),
+        F.min("rate").alias("low_rate"),
+        F.max_by("rate", order).alias("close_rate"),
+    )
+
+
+def driver_registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver ids registered more than once, with how their rows disagree.
+
+    The registry has no key constraint; lookups by driver id fan out over
+    every row of a repeated id, so these are the ids worth cleaning first.
+    """
+    use_utc(spark)
+    drivers = read_table(spark, folder, "drivers")
+    grouped = drivers.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("vin").alias("distinct_vins"),
+        F.count_distinct("vehicle_level").alias("distinct_levels"),
+        F.max("updated_at").alias("last_update"),
+        F.max_by(F.struct("vin", "vehicle_level"), F.struct("updated_at", "vin", "vehicle_level"))
+        .alias("_latest"),
+    )
+    return grouped.where(F.col("rows") >= 2).select(
+        "uid", "rows", "distinct_vins", "distinct_levels", "last_update",
+        F.col("_latest.vin").alias("latest_vin"),
+        F.col("_latest.vehicle_level").alias("latest_level"),
+    )

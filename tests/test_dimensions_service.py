@@ -15,6 +15,8 @@ JOBS = [
     (dimensions, "registered_udfs"),
     (dimensions, "wide_column_scan"),
     (dimensions, "wide_column_export"),
+    (dimensions, "currency_rate_daily"),
+    (dimensions, "driver_registry_conflicts"),
     (service, "active_drivers"),
     (service, "city_service_errors_hourly"),
     (service, "lookup_join_map_key"),
