@@ -36,7 +36,8 @@ def current_rates(spark: SparkSession, folder: str) -> DataFrame:
 def rate_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each currency version with the interval it is valid in (open if current)."""
     use_utc(spark)
-    intervals = rate_intervals(read_table(spark, folder, "currency_rates"))
+    rates = read_table(spark, folder, "currency_rates")
+    intervals = rate_intervals(rates, rows=rates.count())
     return intervals.select("rate_id", "currency_name", "rate", "valid_from", "valid_to")
 
 
@@ -69,7 +70,8 @@ def rate_snapshot_at_cutoff(spark: SparkSession, folder: str,
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price history of every product as validity intervals, current one marked."""
     use_utc(spark)
-    intervals = product_intervals(read_table(spark, folder, "product_changes"))
+    products = read_table(spark, folder, "product_changes")
+    intervals = product_intervals(products, rows=products.count())
     return intervals.select(
         "msg_offset", "product_id", "price", "currency", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
