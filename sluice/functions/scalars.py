@@ -58,6 +58,7 @@ def times_hundred(value: Column) -> Column:
 
 
 def add_one(value: Column) -> Column:
+    """The value plus one, as a long."""
     return value.cast("long") + F.lit(1)
 
 
@@ -88,6 +89,7 @@ def epoch_ms_to_seconds_ts(ms: Column) -> Column:
 
 
 def epoch_ms_to_ts(ms: Column) -> Column:
+    """Epoch milliseconds to a TIMESTAMP."""
     return F.timestamp_millis(ms)
 
 

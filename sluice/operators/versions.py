@@ -34,6 +34,7 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
 
 
 def micros_bucket(micros: Column, size_micros: int | Column) -> Column:
+    """Floor of epoch microseconds to buckets of ``size_micros`` (a number or a column)."""
     size = F.lit(size_micros) if isinstance(size_micros, int) else size_micros
     return ((micros - F.pmod(micros, size)) / size).cast("long")
 

@@ -24,6 +24,7 @@ def latest_states(states: DataFrame) -> DataFrame:
 
 
 def creation_day(create_time) -> F.Column:
+    """Creation day of an order message: the first ten characters of its create time."""
     return F.substring(create_time, 1, 10)
 
 
@@ -85,6 +86,7 @@ def stream_stream_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_with_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Order line messages with their creation day as ``create_date``."""
     use_utc(spark)
     lines = read_table(spark, folder, "order_details")
     return lines.withColumn("create_date", creation_day(F.col("create_time")))

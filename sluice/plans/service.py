@@ -20,10 +20,12 @@ FLEET_APP = "fleet_card"
 
 
 def driver_id() -> Column:
+    """The driver id of a log row: ``req_body['driverId']`` (null if absent)."""
     return F.col("req_body")["driverId"]
 
 
 def city_code() -> Column:
+    """The city of a log row: ``extra_info['cityCode']`` (null if absent)."""
     return F.col("extra_info")["cityCode"]
 
 

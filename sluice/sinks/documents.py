@@ -46,6 +46,7 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_sources(docs: DataFrame, schema: str) -> DataFrame:
+    """Documents with their JSON source parsed by a declared schema."""
     parsed = docs.withColumn("_doc", F.from_json("_source", schema, JSON_OPTIONS))
     return parsed.select("_index", "_id", "_doc.*")
 

@@ -22,11 +22,13 @@ PIPE_CSV = {"sep": "|", "nullValue": "\\N", "header": "false", "quoteAll": "fals
 
 def write_csv(df: DataFrame, path: str, options: dict[str, str] | None = None,
               mode: str = "overwrite") -> None:
+    """Write CSV files (headerless, ``|``-delimited, ``\\N`` for null by default)."""
     df.write.mode(mode).options(**(options or PIPE_CSV)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str,
              options: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV files with a declared schema; quoted fields may span lines."""
     opts = dict(options or PIPE_CSV)
     opts.pop("quoteAll", None)
     opts["multiLine"] = "true"
@@ -36,6 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: str,
 
 def write_avro(df: DataFrame, path: str, avro_schema: str | None = None,
                mode: str = "overwrite") -> None:
+    """Write Avro container files, with an explicit record schema when given."""
     writer = df.write.mode(mode).format(AVRO_FORMAT)
     if avro_schema:
         writer = writer.option("avroSchema", avro_schema)
@@ -43,6 +46,7 @@ def write_avro(df: DataFrame, path: str, avro_schema: str | None = None,
 
 
 def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Avro container files with a declared schema."""
     return spark.read.format(AVRO_FORMAT).schema(schema).load(path)
 
 

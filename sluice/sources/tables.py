@@ -58,10 +58,12 @@ SCHEMAS: dict[str, str] = {
 
 
 def schema_of(name: str) -> StructType:
+    """The declared schema of a raw table."""
     return StructType.fromDDL(SCHEMAS[name])
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a raw table inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 

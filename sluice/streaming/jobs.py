@@ -68,6 +68,7 @@ def start_windowed_gmv(orders: DataFrame, rates: DataFrame, store: str, checkpoi
 
 
 def read_windowed_gmv(spark: SparkSession, store: str) -> DataFrame:
+    """The windowed GMV held by the keyed store of :func:`start_windowed_gmv`."""
     rows = read_store(spark, store, GMV_KEYS)
     return rows.select(
         ts_text(F.col("window_end")).alias("log_ts"), "item", "order_cnt", "currency_time",
@@ -99,6 +100,7 @@ def start_cdc_replicate(changes: DataFrame, store: str, checkpoint: str,
 
 
 def read_cdc_replica(spark: SparkSession, store: str) -> DataFrame:
+    """The live order table held by the store of :func:`start_cdc_replicate`."""
     return read_store(spark, store, ["order_number"]).drop("seq")
 
 
@@ -346,6 +348,7 @@ def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpo
 
 
 def read_active_drivers(spark: SparkSession, store: str) -> DataFrame:
+    """The active-driver counts held by the store of :func:`start_active_drivers`."""
     return read_store(spark, store, ["index_time", "city_code", "vehicle_level"]).drop("seq")
 
 

@@ -55,6 +55,7 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str], upto_batch: int
 
 
 def list_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids up to which snapshots of the store were written, ascending."""
     return sorted(int(p.split("=", 1)[1])
                   for p in _list_dirs(spark, os.path.join(root, "_snapshots"))
                   if p.startswith("upto="))

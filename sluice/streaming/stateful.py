@@ -208,6 +208,7 @@ def start_top_items_daily(orders: DataFrame, rates: DataFrame, totals: str, top:
 
 
 def read_top(spark: SparkSession, top: str) -> DataFrame:
+    """The current daily top N held by :func:`start_top_items_daily`."""
     rows = read_store(spark, top, ["day", "rank"])
     return rows.select("day", "rank", "item", "gmv")
 
@@ -240,6 +241,7 @@ def start_order_dedup(orders: DataFrame, store: str, checkpoint: str,
 
 
 def read_dedup(spark: SparkSession, store: str) -> DataFrame:
+    """The first message per order id held by :func:`start_order_dedup`."""
     return read_store(spark, store, ["order_id"]).drop("seq")
 
 
@@ -359,6 +361,7 @@ def start_net_product_sales(messages: DataFrame, sums: str, checkpoint: str,
 
 
 def read_net_product_sales(spark: SparkSession, sums: str) -> DataFrame:
+    """The net sales held by :func:`start_net_product_sales`."""
     rows = read_store(spark, sums, SALES_KEYS)
     return rows.select(*SALES_KEYS, F.when(F.col("qty_n") > 0, F.col("qty_sum"))
                        .cast("bigint").alias("quantity"))
@@ -391,6 +394,7 @@ def start_current_rates(rates: DataFrame, store: str, checkpoint: str,
 
 
 def read_current_rates(spark: SparkSession, store: str) -> DataFrame:
+    """The current currency table held by :func:`start_current_rates`."""
     rows = read_store(spark, store, ["currency_name"])
     return rows.select("currency_name", "rate_id", "currency_id", "country", "rate", "gdp",
                        "currency_time")
@@ -511,6 +515,7 @@ def start_live_quantity_by_product(changes: DataFrame, sums: str, changelog: str
 
 
 def read_live_quantity_by_product(spark: SparkSession, sums: str) -> DataFrame:
+    """The per-product totals held by :func:`start_live_quantity_by_product`."""
     rows = read_store(spark, sums, ["product_id"])
     return rows.select("product_id", "order_cnt",
                        F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("quantity"))
