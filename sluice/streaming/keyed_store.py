@@ -25,20 +25,26 @@ COMPACT_EVERY = 20
 
 def write_changes(changes: DataFrame, root: str, batch_id: int,
                   keys: Sequence[str] | None = None,
-                  compact_every: int | None = None) -> str:
+                  compact_every: int | None = None,
+                  partition_by: Sequence[str] = ()) -> str:
     """Store one batch of keyed changes (columns: keys, ``live``, ``seq``, payload).
 
     With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
-    writes a snapshot (see :func:`compact`).
+    writes a snapshot (see :func:`compact`). ``partition_by`` (key columns)
+    lays each batch out in folders a filtered read can prune to.
     """
     target = os.path.join(root, f"batch={batch_id}")
-    changes.write.mode("overwrite").parquet(target)
+    writer = changes.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     if keys and compact_every and (batch_id + 1) % compact_every == 0:
-        compact(changes.sparkSession, root, keys, batch_id)
+        compact(changes.sparkSession, root, keys, batch_id, partition_by)
     return target
 
 
-def compact(spark: SparkSession, root: str, keys: Sequence[str], upto_batch: int) -> str | None:
+def compact(spark: SparkSession, root: str, keys: Sequence[str], upto_batch: int,
+            partition_by: Sequence[str] = ()) -> str | None:
     """Write the newest change per key of batches up to ``upto_batch`` as a snapshot.
 
     Tombstones are kept, so a later read still knows a key was deleted. Reads
@@ -50,7 +56,10 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str], upto_batch: int
     if current is None:
         return None
     target = os.path.join(root, "_snapshots", f"upto={upto_batch}")
-    current.write.mode("overwrite").parquet(target)
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
@@ -103,10 +112,11 @@ def read_store(spark: SparkSession, root: str, keys: Sequence[str], schema: str
     if start is not None:
         snap_reader = spark.read.schema(schema) if schema else spark.read
         parts.append(snap_reader.parquet(os.path.join(root, "_snapshots", f"upto={start}")))
+    # Filters on partition columns prune folders when applied to each part.
+    if where is not None:
+        parts = [p.where(where) for p in parts]
     changes = parts[0]
     for extra in parts[1:]:
         changes = changes.unionByName(extra, allowMissingColumns=True)
-    if where is not None:
-        changes = changes.where(where)
     latest = latest_per_key(changes, list(keys), [F.col("seq")])
     return latest if keep_tombstones else latest.where("live").drop("live")

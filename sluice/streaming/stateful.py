@@ -184,7 +184,7 @@ def start_top_items_daily(orders: DataFrame, rates: DataFrame, totals: str, top:
             F.lit(True).alias("live"),
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"),
         )
-        write_changes(updated, totals, batch_id, ["day", "item"], COMPACT_EVERY)
+        write_changes(updated, totals, batch_id, ["day", "item"], COMPACT_EVERY, ["day"])
         now = read_store(spark, totals, ["day", "item"], TOTALS_SCHEMA,
                          before_batch=batch_id + 1, where=in_days)
         ranked = top_n_per_group(now, ["day"], [F.col("gmv").desc(), F.col("item").asc()], n) \
@@ -196,7 +196,7 @@ def start_top_items_daily(orders: DataFrame, rates: DataFrame, totals: str, top:
         gone = old.join(ranked, ["day", "rank"], "left_anti")
         rows = ranked.select("*", F.lit(True).alias("live"), seq).unionByName(
             gone.select("*", F.lit(False).alias("live"), seq))
-        write_changes(rows, top, batch_id, ["day", "rank"], COMPACT_EVERY)
+        write_changes(rows, top, batch_id, ["day", "rank"], COMPACT_EVERY, ["day"])
         left = old.join(ranked, ["day", "item"], "left_anti").select(
             F.lit("-D").alias("op"), "day", "rank", "item", "gmv")
         entered = ranked.join(old, ["day", "item"], "left_anti").select(
