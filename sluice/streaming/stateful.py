@@ -258,6 +258,8 @@ SALES_KEYS = ["create_date", "product_code"]
 
 
 SALES_DELTA_SCHEMA = "create_date STRING, product_code STRING, sign INT, quantity INT"
+SALES_SUMS_SCHEMA = ("product_code STRING, rows_n BIGINT, qty_n BIGINT, qty_sum BIGINT, "
+                     "live BOOLEAN, seq STRUCT<batch: BIGINT>, create_date STRING")
 ORDER_LINES_STATE_SCHEMA = (
     "update_time STRING, state_offset BIGINT, order_state INT, create_time STRING, "
     "lines ARRAY<STRUCT<offset: BIGINT, product_code: STRING, quantity: INT>>"
@@ -336,7 +338,13 @@ def start_net_product_sales(messages: DataFrame, sums: str, checkpoint: str,
             F.sum(F.col("sign") * F.col("quantity")).alias("d_qs"),
         ).where((F.col("d_rows") != 0) | (F.col("d_qn") != 0)
                 | (F.coalesce(F.col("d_qs"), F.lit(0)) != 0))
-        old = read_store(spark, sums, SALES_KEYS, before_batch=batch_id)
+        delta = delta.persist()
+        days = [r.create_date for r in delta.select("create_date").distinct().collect()]
+        in_days = F.col("create_date").isin([d for d in days if d is not None])
+        if None in days:
+            in_days = in_days | F.col("create_date").isNull()
+        old = read_store(spark, sums, SALES_KEYS, SALES_SUMS_SCHEMA, before_batch=batch_id,
+                         where=in_days)
         if old is None:
             old = spark.createDataFrame(
                 [], "create_date STRING, product_code STRING, rows_n BIGINT, qty_n BIGINT, "
@@ -355,14 +363,15 @@ def start_net_product_sales(messages: DataFrame, sums: str, checkpoint: str,
         rows = merged.select(
             "*", (F.col("rows_n") > 0).alias("live"),
             F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, sums, batch_id, SALES_KEYS, COMPACT_EVERY)
+        write_changes(rows, sums, batch_id, SALES_KEYS, COMPACT_EVERY, ["create_date"])
+        delta.unpersist()
 
     return _start(deltas, sink, checkpoint, available_now)
 
 
 def read_net_product_sales(spark: SparkSession, sums: str) -> DataFrame:
     """The net sales held by :func:`start_net_product_sales`."""
-    rows = read_store(spark, sums, SALES_KEYS)
+    rows = read_store(spark, sums, SALES_KEYS, SALES_SUMS_SCHEMA)
     return rows.select(*SALES_KEYS, F.when(F.col("qty_n") > 0, F.col("qty_sum"))
                        .cast("bigint").alias("quantity"))
 
