@@ -1,0 +1,2 @@
+"""Writers that tolerate replayed batches: files, databases, document indexes
+and wide-column cells."""

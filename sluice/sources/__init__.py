@@ -1,0 +1,2 @@
+"""Readers: declared raw-table schemas, wide-column cells, topic message
+frames and Avro messages."""
