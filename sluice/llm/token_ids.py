@@ -72,12 +72,12 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_piece:
             return [self.whole(t) for t in texts]
-        cut = [self.pieces(t) for t in texts]
         out = []
         for first in range(0, len(texts), 256):
-            batch = cut[first:first + 256]
-            self.learn(set().union(*filter(None, batch)))
-            for text, parts in zip(texts[first:first + 256], batch, strict=True):
+            batch = texts[first:first + 256]
+            cut = [self.pieces(t) for t in batch]
+            self.learn(set().union(*filter(None, cut)))
+            for text, parts in zip(batch, cut, strict=True):
                 # The first piece has a line break before it that the text has not.
                 out.append(self.whole(text) if parts is None else b"".join(map(self.known.__getitem__, parts))[4:])
         return out
