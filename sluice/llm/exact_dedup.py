@@ -127,8 +127,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with their own columns."""
     report = copies_report(docs)
     dropped = report.where(~F.col("kept")).select(F.col("doc_id").alias("id"), "digest").distinct()
-    same = (F.col("doc_id") == F.col("id")) & (sha256(ascii_lower(text_of())) == F.col("digest"))
-    left = docs.join(dropped, same, "left_anti")
+    same = (F.col("doc.doc_id") == F.col("id")) & (sha256(ascii_lower(text_of("doc.text"))) == F.col("digest"))
+    left = docs.select(F.struct("*").alias("doc")).join(dropped, same, "left_anti").select("doc.*")
     repeated = report.where("kept AND group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", "digest").count()
     if repeated.where("count > 1").isEmpty():
         return left

@@ -63,7 +63,8 @@ class Encoder:
     def pieces(self, text: str) -> list[str] | None:
         """The text cut before single spaces and line breaks; None if it has other white space."""
         parts = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        if "" in parts or "\n" in parts or len(text.split()) != len(parts):
+        other = len(text) - len("".join(text.split())) - (len(parts) - 1)
+        if other or "" in parts or "\n" in parts:
             return None
         return parts
 
