@@ -30,11 +30,11 @@ def time_of_day_text(ts: Column) -> Column:
 def int_div(a: Column, b: Column) -> Column:
     """Integer division truncating toward zero (null for a zero divisor).
 
-    Engines that keep integer types truncate ``a / b``; Spark's ``/`` gives a
-    double, so the truncated quotient is computed from the remainder.
+    Spark's ``/`` gives a double, which cannot hold every long; ``div`` stays
+    with integers.
     """
     a, b = a.cast("long"), b.cast("long")
-    return F.when(b != 0, ((a - a % b) / b).cast("long"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def kilograms(amount: Column) -> Column:
@@ -80,7 +80,7 @@ def _literal_pattern(separator: str) -> str:
 
 def element_1based(array: Column, index: Column) -> Column:
     """``array[index]`` counted from 1; null for index < 1 or beyond the end."""
-    return F.when(index >= 1, F.get(array, (index - 1).cast("int")))
+    return F.when(index >= 1, F.get(array, (index - 1).try_cast("int")))
 
 
 def epoch_ms_to_seconds_ts(ms: Column) -> Column:

@@ -117,11 +117,11 @@ def history_bounds(history: DataFrame, key: str, time_col: str,
 
 
 def key_buckets(history: DataFrame, key: str, time_col: str, target_per_bucket: int = 8,
-                min_seconds: int = 1, max_seconds: int = 86400) -> DataFrame:
+                min_seconds: int = 1) -> DataFrame:
     """Bucket size and top bucket per key, from each key's own version density.
 
-    A key's bucket spans about ``target_per_bucket`` of its versions (within
-    [min_seconds, max_seconds]), so a hot key gets fine buckets and a quiet
+    A key's bucket spans about ``target_per_bucket`` of its versions (at least
+    ``min_seconds``), so a hot key gets fine buckets and a quiet
     key coarse ones: a fact meets a handful of candidate intervals whatever
     its key, and a key explodes into at most its version count over
     ``target_per_bucket`` plus two buckets beyond its own versions.
@@ -132,8 +132,7 @@ def key_buckets(history: DataFrame, key: str, time_col: str, target_per_bucket:
         F.count(F.lit(1)).alias("_bn"), F.min(t).alias("_blo"), F.max(t).alias("_bhi"))
     seconds = F.floor((F.col("_bhi") - F.col("_blo")) * F.lit(target_per_bucket)
                       / F.col("_bn") / F.lit(1_000_000))
-    size = (F.greatest(F.lit(min_seconds), F.least(F.lit(max_seconds), seconds))
-            .cast("long") * F.lit(1_000_000))
+    size = F.greatest(F.lit(min_seconds), seconds).cast("long") * F.lit(1_000_000)
     sized = stats.withColumn("_bsize", size)
     return sized.withColumn("_btop", micros_bucket(F.col("_bhi"), F.col("_bsize"))).select(
         "_bk", "_bsize", "_btop", "_bn", "_blo")
@@ -173,8 +172,8 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
     together, so a null field is never filled from another version.
 
     With ``buckets`` (from :func:`key_buckets` on the raw history) each key
-    uses its own bucket size; the small per-key table is broadcast to the
-    fact side. Otherwise one global ``bucket_seconds`` is used, with
+    uses its own bucket size; the per-key table is broadcast to the fact side, or
+    joined by key where it is too large for that. Otherwise one global ``bucket_seconds`` is used, with
     ``bounds`` = (top bucket, row bound) from :func:`history_bounds`, or both
     measured on ``intervals``. The exploded interval table is broadcast only
     when its row bound times its estimated row width is under
@@ -192,10 +191,9 @@ def asof_join(facts: DataFrame, intervals: DataFrame, fact_key: str, fact_time:
             F.sum(F.col("_bn") + F.col("_btop") + F.lit(2)
                   - micros_bucket(F.col("_blo"), F.col("_bsize"))).alias("rows"),
         ).first()
-        table = buckets.select("_bk", "_bsize", "_btop")
-        sized = broadcast_if_small(table, max_broadcast_bytes, rows=stats["keys"])
-        if sized is not table:
-            per_key, rows = sized, stats["rows"] or 0
+        rows = stats["rows"] or 0
+        per_key = broadcast_if_small(buckets.select("_bk", "_bsize", "_btop"), max_broadcast_bytes,
+                                     rows=stats["keys"])
     if per_key is not None:
         with_size = iv.join(per_key, iv["_ik"] == per_key["_bk"], "inner")
         exploded = with_size.withColumn("_ib", F.explode(F.sequence(

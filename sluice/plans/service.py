@@ -64,7 +64,7 @@ def active_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct active drivers per hour and city (HyperLogLog++).
+    """Approximate distinct active drivers per hour and city (HyperLogLog).
 
     A fixed-size sketch per group replaces the exact distinct set, so memory
     per group stays bounded however many drivers a city has.
@@ -73,7 +73,7 @@ def approx_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
     uploads = location_uploads(read_table(spark, folder, "service_log"))
     return uploads.groupBy(
         F.date_trunc("hour", "dt").alias("hour"), city_code().alias("city_code")
-    ).agg(F.approx_count_distinct(driver_id(), rsd=0.01).cast("double").alias("approx_drivers"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(driver_id(), 14)).cast("double").alias("approx_drivers"))
 
 
 def city_service_errors_hourly(spark: SparkSession, folder: str) -> DataFrame:

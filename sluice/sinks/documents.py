@@ -31,7 +31,7 @@ def to_documents(rows: DataFrame, doc_id: Column | None, fields: Sequence[str],
 def write_documents(docs: DataFrame, root: str, batch_id: int) -> str:
     """Write one batch of documents partitioned by index name, replacing a replay."""
     target = os.path.join(root, f"_batch={batch_id}")
-    docs.repartition("_index").write.mode("overwrite").partitionBy("_index").parquet(target)
+    docs.hint("rebalance", "_index").write.mode("overwrite").partitionBy("_index").parquet(target)
     return target
 
 

@@ -31,6 +31,8 @@ def read_csv(spark: SparkSession, path: str, schema: str,
     """Read CSV files with a declared schema; quoted fields may span lines."""
     opts = dict(options or PIPE_CSV)
     opts.pop("quoteAll", None)
+    # Empty text is written as a pair of quotes and read back as nothing between them.
+    opts["emptyValue"] = ""
     opts["multiLine"] = "true"
     opts["mode"] = "PERMISSIVE"
     return spark.read.schema(schema).options(**opts).csv(path)
@@ -60,7 +62,7 @@ def write_batch_partitioned(df: DataFrame, root: str, batch_id: int, partition_c
     """
     target = os.path.join(root, f"batch={batch_id}")
     staged = df.select(value_col, partition_col) if value_col else df
-    staged = staged.repartition(partition_col)
+    staged = staged.hint("rebalance", partition_col)
     staged.write.mode("overwrite").partitionBy(partition_col).format(fmt).save(target)
     return target
 
@@ -80,4 +82,4 @@ def read_day_buckets(spark: SparkSession, root: str) -> DataFrame:
 def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str],
                               mode: str = "overwrite") -> None:
     """Parquet partitioned by ``partition_cols``; each partition's rows written together."""
-    df.repartition(*partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)

@@ -10,6 +10,7 @@ The ``*(spark, folder)`` functions replay a stored topic through the stream
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ from sluice.plans.connectors import order_archive_row
 from sluice.plans.orders import price_orders
 from sluice.session import job_folder, use_utc
 from sluice.sinks.files import write_batch_partitioned
-from sluice.sources.tables import SCHEMAS, read_table
+from sluice.sources.tables import read_table
 from sluice.streaming.keyed_store import COMPACT_EVERY, read_store, write_changes
-from sluice.streaming.replay import slice_stream, write_slices_in_order
+from sluice.streaming.replay import replay
 
 GMV_KEYS = ["window_end", "item", "currency_time", "rate", "gdp"]
 
@@ -108,11 +109,10 @@ def read_cdc_replica(spark: SparkSession, store: str) -> DataFrame:
 # Jobs defined by their streaming behaviour
 # ---------------------------------------------------------------------------
 
-def _replayed_orders(spark: SparkSession, folder: str, slice_seconds: int) -> DataFrame:
-    root = job_folder(spark, "order-topic")
-    write_slices_in_order(read_table(spark, folder, "order_stream"), "ingest_time",
-                          slice_seconds, root)
-    return slice_stream(spark, root, SCHEMAS["order_stream"])
+def _replay_orders(spark: SparkSession, folder: str, slice_seconds: int,
+                   start: Callable[[DataFrame], StreamingQuery]) -> None:
+    replay(read_table(spark, folder, "order_stream"), "ingest_time", slice_seconds,
+           job_folder(spark, "order-topic"), start)
 
 
 def stream_window_with_lateness(spark: SparkSession, folder: str, delay_seconds: int = 0,
@@ -124,19 +124,21 @@ def stream_window_with_lateness(spark: SparkSession, folder: str, delay_seconds:
     Returns the closed windows the file sink committed.
     """
     use_utc(spark)
-    orders = _replayed_orders(spark, folder, slice_seconds)
-    counts = (
-        orders.where(F.col("order_time").isNotNull())
-        .withWatermark("order_time", f"{delay_seconds} seconds")
-        .groupBy(F.window("order_time", "10 seconds"))
-        .agg(F.count(F.lit(1)).alias("order_cnt"))
-        .select(F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"), "order_cnt")
-    )
     out = job_folder(spark, "window-counts")
-    query = _run(counts.writeStream.outputMode("append").format("parquet").option("path", out),
-                 os.path.join(out, "_checkpoint"))
-    query.awaitTermination()
+
+    def start(orders: DataFrame) -> StreamingQuery:
+        counts = (
+            orders.where(F.col("order_time").isNotNull())
+            .withWatermark("order_time", f"{delay_seconds} seconds")
+            .groupBy(F.window("order_time", "10 seconds"))
+            .agg(F.count(F.lit(1)).alias("order_cnt"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "order_cnt")
+        )
+        return _run(counts.writeStream.outputMode("append").format("parquet").option("path", out),
+                    os.path.join(out, "_checkpoint"))
+
+    _replay_orders(spark, folder, slice_seconds, start)
     return spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, order_cnt BIGINT") \
         .parquet(out)
 
@@ -146,11 +148,10 @@ def statement_set_fanout(spark: SparkSession, folder: str,
     """One read of the order stream feeding two sinks in one job.
 
     Each batch is persisted once, then written as day buckets (raw JSON
-    lines) and as per-batch partial window counts. Returns the rows each sink
-    holds at the end.
+    lines) and as per-batch window counts, which are summed per window on reading.
+    Returns the rows each sink holds at the end.
     """
     use_utc(spark)
-    orders = _replayed_orders(spark, folder, slice_seconds)
     root = job_folder(spark, "fanout")
     buckets, counts = os.path.join(root, "day_buckets"), os.path.join(root, "window_counts")
 
@@ -166,12 +167,12 @@ def statement_set_fanout(spark: SparkSession, folder: str,
         finally:
             batch.unpersist()
 
-    _run(orders.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoint")) \
-        .awaitTermination()
+    _replay_orders(spark, folder, slice_seconds, lambda orders: _run(
+        orders.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoint")))
     bucket_rows = spark.read.text(os.path.join(buckets, "batch=*", "dt=*")).select(
         F.lit("day_buckets").alias("sink"))
-    count_rows = spark.read.parquet(os.path.join(counts, "batch=*")).select(
-        F.lit("window_counts").alias("sink"))
+    count_rows = (spark.read.parquet(os.path.join(counts, "batch=*")).groupBy("window_end", "item")
+                  .agg(F.sum("order_cnt").alias("order_cnt")).select(F.lit("window_counts").alias("sink")))
     return bucket_rows.unionByName(count_rows).groupBy("sink").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -185,18 +186,17 @@ def processing_time_buckets(spark: SparkSession, folder: str,
     when the job runs, by design.
     """
     use_utc(spark)
-    orders = _replayed_orders(spark, folder, slice_seconds)
     root = job_folder(spark, "clock-buckets")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = order_archive_row(batch).select(
             "value", F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("hour"))
-        (rows.repartition("hour").write.mode("overwrite")
+        (rows.write.mode("overwrite")
          .option("maxRecordsPerFile", max_records_per_file)
          .partitionBy("hour").text(os.path.join(root, f"batch={batch_id}")))
 
-    _run(orders.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoint")) \
-        .awaitTermination()
+    _replay_orders(spark, folder, slice_seconds, lambda orders: _run(
+        orders.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoint")))
     return spark.read.option("basePath", root).text(os.path.join(root, "batch=*", "hour=*")) \
         .withColumn("hour", F.regexp_extract(F.input_file_name(), r"hour=([^/]+)/", 1))
 
