@@ -14,35 +14,42 @@ footers, sidebars, notices, adverts, forms, comments and code, which are known b
 tag, role or name. A page that lacks its host's element is read as a host of its
 own.
 
-Wrappers are inferred from at most ``WRAPPER_PAGES`` pages of a host, drawn by a
-hash of the page id; every page is extracted in whole. Null or empty pages, and
-pages without main text, give an empty text. Null addresses share one wrapper.
+Every page takes part in its host's wrapper and every page is extracted in whole.
+Each task joins the pages it reads into one wrapper a host, and these small wrappers
+are joined in turn, so no task holds the pages of a large host. Null or empty pages,
+and pages without main text, give an empty text. Null addresses share one wrapper.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import pickle
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sluice.llm.corpus import read_table
 from sluice.operators.sizing import broadcast_if_small
 
-WRAPPER_PAGES = 24
 # Share of a host's varying text that the main element must hold.
 MAIN_SHARE = 0.6
+# Different elements that a wrapper keeps below one element; those with least text give way.
+# Only names made up for each page come to so many, and none of these holds a host's main text.
+WRAPPER_PARTS = 256
+# Levels of nested elements. Deeper ones are put beside each other, as browsers do.
+NESTING = 200
+# Groups that the wrappers of one host are joined in before they become one.
+JOINS = 64
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
@@ -79,7 +86,9 @@ class Element:
 
 def element(tag: str, attributes: str) -> Element:
     """A new element, keyed by tag and names; ``side`` if these say it is no main text."""
-    names = [a or b or c for _, a, b, c in NAMES.findall(attributes)] if "=" in attributes else []
+    found = NAMES.findall(attributes) if "=" in attributes else []
+    # Numbers in an id name one page, not its kind.
+    names = [re.sub(r"\d+", "0", a or b or c) if name.lower() == "id" else a or b or c for name, a, b, c in found]
     words = {w.lower() for name in names for w in WORDS.findall(name)}
     side = tag in SIDE_TAGS or bool(words & SIDE_NAMES)
     return Element(" ".join([tag, *names]), side)
@@ -114,6 +123,8 @@ def parsed(page: str) -> Element:
         new = element(tag, m[4])
         # A header belongs to an article if it stands in one.
         new.side |= tag == "header" and not any(t in MAIN_KEYS for t, _ in open_)
+        if len(open_) > NESTING:
+            open_.pop()
         open_[-1][1].parts.append(new)
         open_.append((tag, new))
     if at < len(page):
@@ -121,33 +132,49 @@ def parsed(page: str) -> Element:
     return root
 
 
-def aligned(wrapper: Element | None, page: Element) -> Element:
-    """The wrapper extended so that it also describes ``page``."""
-    out = Element(page.key, page.side) if wrapper is None else wrapper
+def aligned(wrapper: Element, other: Element) -> Element:
+    """``wrapper`` extended so that it also describes what ``other`` does."""
+    own, theirs = (next(x for x in w.parts if isinstance(x, str)) for w in (wrapper, other))
+    wrapper.slot |= other.slot or own != theirs
+    wrapper.characters += other.characters
+    known = {x.key: x for x in wrapper.parts if isinstance(x, Element)}
+    missing, place = set(known), 0
+    for part in other.parts:
+        if isinstance(part, str):
+            continue
+        if part.key in known:
+            missing.discard(part.key)
+            mine = aligned(known[part.key], part)
+            mine.optional |= part.optional
+            mine.repeated |= part.repeated
+            place = next(i for i, x in enumerate(wrapper.parts) if x is mine)
+        else:
+            part.optional = True
+            place += 1
+            wrapper.parts.insert(place, part)
+    for key in missing:
+        known[key].optional = True
+    if len(wrapper.parts) > 2 * WRAPPER_PARTS:
+        least = sorted(wrapper.parts[1:], key=varying)[:-WRAPPER_PARTS]
+        dropped = set(map(id, least))
+        wrapper.parts = [x for x in wrapper.parts if id(x) not in dropped]
+    return wrapper
+
+
+def wrapper_of(page: Element) -> Element:
+    """The wrapper of one page: elements of a kind beside each other become a repeated group."""
     text = "".join(x for x in page.parts if isinstance(x, str)).strip()
-    known = {x.key: x for x in out.parts if isinstance(x, Element)}
-    constant = next((x for x in out.parts if isinstance(x, str)), None)
-    if constant is None:
-        out.parts.insert(0, text)
-    elif constant != text:
-        out.slot = True
-    out.characters += len(text)
-    times, place = Counter(), 0
+    out = Element(page.key, page.side, [text], characters=len(text))
+    known: dict[str, Element] = {}
     for part in page.parts:
         if isinstance(part, str):
             continue
-        times[part.key] += 1
+        one = wrapper_of(part)
         if part.key in known:
-            merged = aligned(known[part.key], part)
-            merged.repeated |= times[part.key] > 1
-            place = next(i for i, x in enumerate(out.parts) if x is merged)
+            aligned(known[part.key], one).repeated = True
         else:
-            known[part.key] = aligned(None, part)
-            known[part.key].optional = wrapper is not None
-            place += 1
-            out.parts.insert(place, known[part.key])
-    for key, part in known.items():
-        part.optional |= key not in times
+            known[part.key] = one
+            out.parts.append(one)
     return out
 
 
@@ -228,25 +255,37 @@ def under(at: Element, path: list[str]) -> list[Element]:
 def main_text(page: str | None, path: list[str]) -> str:
     """The main text of a page whose host keeps it at ``path``."""
     root = parsed(page or "")
-    found = under(root, path) or under(root, main_path(aligned(None, root)))
+    found = under(root, path) or under(root, main_path(wrapper_of(root)))
     return "\n".join(b for x in found for b in blocks(x))
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """``of`` (a host), its ``wrapper`` and ``path``, the way to its main text."""
 
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = None
-        for page in group.sort_values("page_id")["html"]:
-            wrapper = aligned(wrapper, parsed(page or ""))
+    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, Element] = {}
+        for batch in batches:
+            for host, page in zip(batch["host"], batch["html"], strict=True):
+                one = wrapper_of(parsed(page or ""))
+                found[host] = aligned(found[host], one) if host in found else one
+        yield pd.DataFrame({"host": list(found), "wrapper": [pickle.dumps(w) for w in found.values()]}, dtype=object)
+
+    def joined(group: Iterable[bytes]) -> Element:
+        # In a fixed order, so that a task that runs again gives the same wrapper.
+        return reduce(aligned, map(pickle.loads, sorted(group)))
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [pickle.dumps(joined(group["wrapper"]))]})
+
+    def describe(group: pd.DataFrame) -> pd.DataFrame:
+        wrapper = joined(group["wrapper"])
         return pd.DataFrame({"of": [group["host"].iloc[0]], "wrapper": [expression(wrapper)],
                              "path": [json.dumps(main_path(wrapper))]})
 
-    first = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = pages.select("host", "page_id").withColumn("place", F.row_number().over(first)).where(
-        F.col("place") <= WRAPPER_PAGES).select("page_id").distinct()
-    few = pages.join(broadcast_if_small(chosen), "page_id", "left_semi").select("host", "page_id", "html")
-    return few.groupBy("host").applyInPandas(infer, "of string, wrapper string, path string")
+    kept = "host string, wrapper binary"
+    parts = pages.select("host", "html").mapInPandas(infer, kept)
+    parts = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(JOINS))).applyInPandas(join, kept)
+    return parts.groupBy("host").applyInPandas(describe, "of string, wrapper string, path string")
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import string
 
-from sluice.llm.page_text import extracted
+from sluice.llm.page_text import WRAPPER_PARTS, aligned, extracted, main_path, main_text, parsed, wrapper_of, wrappers
 from sluice.llm.secret_scan import length_cuts, pattern_spans, randomness, secrets
 from sluice.llm.url_filter import judged
 
@@ -27,6 +27,29 @@ def test_main_text_with_and_without_an_article_element(spark):
     assert got[10].text == got[11].text == "" and got[12].text == "plain < text" and got[12].n_chars == 12
 
 
+def test_wrapper_is_the_same_however_pages_are_spread(spark):
+    rows = [(i, "http://b.example/", PAGE.format(i, 'div class="c1"', "div")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("'b' AS host", "html")
+    one, many = (wrappers(pages.repartition(n)).collect() for n in (1, 8))
+    assert one == many and len(one) == 1
+    assert "(<h1>#TEXT</>)" in one[0].wrapper and "(<li>#TEXT</>)+" in one[0].wrapper and one[0].path.endswith('"div c1"]')
+
+
+def test_odd_markup():
+    assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000, ["html"]) == "deep"
+    assert main_text("<p title=it's>one</p><p>isn't</p><p title='a>b'>two", []) == "one\nisn't\ntwo"
+    assert main_text("<p>open <b", []) == "open <b"
+
+
+def test_wrapper_stays_small_when_every_page_has_its_own_names():
+    page = '<body><div class="w{0}x">{0}</div><div class="text"><p>A long paragraph about {0}.</p></div></body>'
+    wrapper = wrapper_of(parsed(page.format("")))
+    for i in range(2000):
+        aligned(wrapper, wrapper_of(parsed(page.format("".join(chr(97 + int(c)) for c in str(i))))))
+    assert len(wrapper.parts[1].parts) <= 2 * WRAPPER_PARTS + 1
+    assert main_path(wrapper)[:2] == ["body", "div text"]
+
+
 def test_addresses(spark):
     rows = {
         "http://A.Example.NET/en/1?q": ("a.example.net", "/en/1", "example.net/en/", "allow"),
