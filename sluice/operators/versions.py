@@ -39,24 +39,15 @@ def micros_bucket(micros: Column, size_micros: int | Column) -> Column:
     return ((micros - F.pmod(micros, size)) / size).cast("long")
 
 
-# History size up to which one window per key is used for "next version":
-# even if one key held every row, a single task sorts them comfortably.
-SINGLE_WINDOW_ROWS = 2_000_000
-
-
 def with_next_time(df: DataFrame, key: str, time_col: str, order_col: str,
-                   out: str = "valid_to", bucket_seconds: int = HOUR,
-                   rows: int | None = None) -> DataFrame:
+                   out: str = "valid_to", bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``out``: the ``time_col`` of the next row of the same key by (time, order).
 
-    Rows with a null key are dropped: they can never be looked up. ``rows``
-    is a proven bound of the row count; up to :data:`SINGLE_WINDOW_ROWS` one
-    window per key is used, beyond it the skew-safe two-level form.
+    Rows with a null key are dropped: they can never be looked up. Rows are
+    ordered within buckets of time, and then only the first instants of the
+    buckets are, so that no task sorts the whole history of a busy key.
     """
     base = df.where(F.col(key).isNotNull())
-    if rows is not None and rows <= SINGLE_WINDOW_ROWS:
-        by_key = Window.partitionBy(key).orderBy(F.col(time_col), F.col(order_col))
-        return base.withColumn(out, F.lead(time_col).over(by_key))
     staged = base.withColumn("_vb", time_bucket(F.col(time_col), bucket_seconds))
     in_bucket = Window.partitionBy(key, "_vb").orderBy(F.col(time_col), F.col(order_col))
     staged = staged.withColumn("_nx", F.lead(time_col).over(in_bucket))
@@ -77,20 +68,19 @@ def with_next_time(df: DataFrame, key: str, time_col: str, order_col: str,
 
 def validity_intervals(history: DataFrame, key: str, time_col: str, order_col: str,
                        is_delete: Column | None = None,
-                       bucket_seconds: int = HOUR, rows: int | None = None) -> DataFrame:
+                       bucket_seconds: int = HOUR) -> DataFrame:
     """Versions of ``history`` with ``valid_from`` and ``valid_to`` (null = still valid).
 
     Delete rows end the previous version but are not versions themselves.
     Versions whose interval is empty (the next row has the same instant) are
-    left out. ``rows`` (a proven bound of the history's rows) lets a small
-    history use one window per key.
+    left out.
     """
     staged = history
     if is_delete is not None:
         staged = staged.withColumn("_is_delete", F.coalesce(is_delete, F.lit(False)))
     else:
         staged = staged.withColumn("_is_delete", F.lit(False))
-    nxt = with_next_time(staged, key, time_col, order_col, "valid_to", bucket_seconds, rows)
+    nxt = with_next_time(staged, key, time_col, order_col, "valid_to", bucket_seconds)
     nxt = nxt.withColumn("valid_from", F.col(time_col))
     keep = (~F.col("_is_delete")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))

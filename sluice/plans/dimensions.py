@@ -37,7 +37,7 @@ def rate_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each currency version with the interval it is valid in (open if current)."""
     use_utc(spark)
     rates = read_table(spark, folder, "currency_rates")
-    intervals = rate_intervals(rates, rows=rates.count())
+    intervals = rate_intervals(rates)
     return intervals.select("rate_id", "currency_name", "rate", "valid_from", "valid_to")
 
 
@@ -71,7 +71,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Price history of every product as validity intervals, current one marked."""
     use_utc(spark)
     products = read_table(spark, folder, "product_changes")
-    intervals = product_intervals(products, rows=products.count())
+    intervals = product_intervals(products)
     return intervals.select(
         "msg_offset", "product_id", "price", "currency", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

@@ -9,6 +9,7 @@ from sluice.functions.scalars import element_1based, int_div
 from sluice.operators.changelog import is_json_object
 from sluice.operators.versions import asof_join, key_buckets, micros_bucket, validity_intervals
 from sluice.plans.cdc import require_complete
+from sluice.plans.tracking import from_json_messages
 from sluice.sinks.files import read_csv, write_csv
 from sluice.sources.tables import read_table
 from sluice.streaming import jobs
@@ -75,3 +76,14 @@ def test_fanout_counts_each_window_once(spark, odd):
     windows = read_table(spark, odd, "order_stream").where("order_time IS NOT NULL").select(
         F.window("order_time", "10 seconds"), "item").distinct().count()
     assert rows["window_counts"] == windows
+
+
+def test_quoted_and_plain_numbers_decode_alike(spark):
+    # Made-up payment messages.
+    values = ['{"id":"7","ok":"true","pay":[{"fee":"89.0","sign":"5"},{"fee":1.5,"sign":6}],"d":"1.25"}',
+              '{"id":7,"ok":true,"pay":[{"fee":"none","sign":null}],"d":1.25}', "{}"]
+    got = from_json_messages(spark.createDataFrame([(v,) for v in values], "value string"),
+                             "id BIGINT, ok BOOLEAN, pay ARRAY<STRUCT<fee: DOUBLE, sign: STRING>>, d DECIMAL(5,2)")
+    rows = [(r.id, r.ok, r.pay and [tuple(x) for x in r.pay], r.d and str(r.d)) for r in got.collect()]
+    assert rows == [(7, True, [(89.0, "5"), (1.5, "6")], "1.25"), (7, True, [(None, None)], "1.25"),
+                    (None, None, None, None)]
