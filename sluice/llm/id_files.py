@@ -43,7 +43,7 @@ from sluice.llm.token_ids import encoder, read_tokenizer
 from sluice.session import job_folder
 
 END_OF_TEXT = 0
-# Bytes of text, as Spark estimates them from the documents, that one shard is meant to hold.
+# Characters of text that one shard is meant to hold.
 SHARD_CHARACTERS = 16_000_000
 SLOT = np.dtype([("mark", "<u4"), ("offset", "<i8"), ("count", "<i8")])
 

@@ -27,7 +27,9 @@ go together. Other columns pass through untouched.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pandas as pd
@@ -121,8 +123,11 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def bridged(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The links among ``prints`` through values one bit away, without pairing them."""
-    flips = [0] + [1 << b if b < 63 else -(1 << 63) for b in range(64)]
+    """The links among ``prints`` through values half of ``max_bits`` away, without pairing them."""
+    if max_bits % 2:
+        raise ValueError("max_bits must be even: links are found through a value half way")
+    single = [1 << b if b < 63 else -(1 << 63) for b in range(64)]
+    flips = [reduce(xor, bits, 0) for n in range(max_bits // 2 + 1) for bits in combinations(single, n)]
     near = prints.select("first_id", F.explode(F.transform(
         F.array(*map(F.lit, flips)), lambda flip: F.col("fingerprint").bitwiseXOR(flip))).alias("middle"))
     groups = near.groupBy("middle").agg(F.collect_list("first_id").alias("ids")).where(F.size("ids") > 1)

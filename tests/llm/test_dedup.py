@@ -91,3 +91,19 @@ def test_near_groups_of_texts(spark):
     assert fingerprint(None) == 0
     left = without_near_copies(docs)
     assert left.columns == docs.columns and {1, 3, 9} <= {r.doc_id for r in left.collect()}
+
+
+def test_crowded_lists_keep_every_link_at_other_distances(spark):
+    draw = random.Random(4)
+    values = sorted({sum(1 << b for b in draw.sample(range(12), 4)) for _ in range(90)})
+    prints = spark.createDataFrame(list(enumerate(values)), "first_id long, fingerprint long")
+    for bits in (2, 4):
+        near = {(i, j) for i, x in enumerate(values) for j, y in enumerate(values) if i < j and (x ^ y).bit_count() <= bits}
+        group = list(range(len(values)))
+        for _ in values:
+            for i, j in near:
+                group[i] = group[j] = min(group[i], group[j])
+        found = {r.node: r.component for r in components(links(prints, bits)).collect()}
+        assert [found.get(i, i) for i in range(len(values))] == group
+    with pytest.raises(ValueError, match="even"):
+        links(prints, 3)
