@@ -8,14 +8,14 @@ later cancellation removes an order from every result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import latest_per_key
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 
-CANCELLED = 0
+CANCELLED, SHIPPED = 0, 3
 
 
 def latest_states(states: DataFrame) -> DataFrame:
@@ -57,6 +57,47 @@ def cancelled_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("cancel_rate", F.col("cancelled") / F.col("orders"))
 
 
+def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creation day: how many orders were paid and shipped, and how long it took.
+
+    Percentiles are exact. They are read off the counts of equal durations, so a busy
+    day costs one row per different duration, not one per order.
+    """
+    use_utc(spark)
+
+    def moment(column: str) -> F.Column:
+        return F.unix_seconds(F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd HH:mm:ss")))
+
+    orders = read_table(spark, folder, "order_states").groupBy("order_no").agg(
+        F.min(moment("create_time")).alias("created"),
+        F.min(moment("pay_time")).alias("paid"),
+        F.min(F.when(F.col("order_state") == SHIPPED, moment("update_time"))).alias("shipped"),
+    ).where(F.col("created").isNotNull())
+    steps = F.array(*[
+        F.struct(F.lit(step).alias("step"), (F.col(step) - F.col("created")).alias("seconds"))
+        for step in ("created", "paid", "shipped")])
+    counts = (orders.select(F.to_date(F.timestamp_seconds("created")).alias("create_date"), F.inline(steps))
+              .where(F.col("seconds").isNotNull())
+              .groupBy("create_date", "step", "seconds").agg(F.count(F.lit(1)).alias("n")))
+    of_step = Window.partitionBy("create_date", "step")
+    ranked = counts.withColumn("upto", F.sum("n").over(of_step.orderBy("seconds"))) \
+        .withColumn("all", F.sum("n").over(of_step))
+
+    def total(step: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("step") == step, F.col("n"))), F.lit(0))
+
+    def percentile(step: str, p: int) -> F.Column:
+        reached = (F.col("step") == step) & (F.col("upto") * 100 >= F.col("all") * p)
+        return F.min(F.when(reached, F.col("seconds")))
+
+    return ranked.groupBy("create_date").agg(
+        total("created").alias("orders"), total("paid").alias("paid_orders"),
+        total("shipped").alias("shipped_orders"),
+        percentile("paid", 50).alias("pay_p50"), percentile("paid", 90).alias("pay_p90"),
+        percentile("shipped", 50).alias("ship_p50"), percentile("shipped", 90).alias("ship_p90"),
+    )
+
+
 def latest_order_with_details(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state of each order left-joined to its lines."""
     latest = latest_states(read_table(spark, folder, "order_states")).select(

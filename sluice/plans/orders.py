@@ -102,7 +102,11 @@ def windowed_gmv(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     orders = _orders(spark, folder, "ingest_time", "item", "currency", "amount", "order_time",
                      timed=True)
-    priced = price_orders(orders, read_table(spark, folder, "currency_rates"))
+    return gmv_windows(price_orders(orders, read_table(spark, folder, "currency_rates")))
+
+
+def gmv_windows(priced: DataFrame) -> DataFrame:
+    """Order count and GMV of priced orders per 10 s window, item and rate version."""
     grouped = priced.groupBy(
         _window_end("order_time", 10).alias("window_end"), "item", "currency_time", "rate", "gdp"
     ).agg(F.count(F.lit(1)).alias("order_cnt"), F.sum(kilograms(F.col("amount"))).alias("kg"))
@@ -117,6 +121,62 @@ def windowed_gmv(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def windowed_gmv_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windowed GMV without the orders that came after their window had closed.
+
+    A window is closed once an earlier message, priced or not, has an event time at
+    or past its end. Windows still open at the end of the stream are returned too.
+    """
+    use_utc(spark)
+    orders = _orders(spark, folder, "msg_offset", "ingest_time", "item", "currency", "amount",
+                     "order_time")
+    in_time, _ = split_late(orders)
+    return gmv_windows(price_orders(in_time, read_table(spark, folder, "currency_rates")))
+
+
+def split_late(orders: DataFrame, window_seconds: int = 10,
+               delay_seconds: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Orders whose window was open when they came, and all others, to be kept aside.
+
+    An order without an event time belongs to no window and so to the others.
+    """
+    marked = with_watermark(orders, delay_seconds)
+    size = window_seconds * 1_000_000
+    end = (micros_bucket(F.unix_micros("order_time"), size) + 1) * size
+    is_open = F.coalesce(end > F.coalesce(F.unix_micros("watermark"), end - 1), F.lit(False))
+    return marked.where(is_open).drop("watermark"), marked.where(~is_open)
+
+
+def gmv_restatement_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily GMV per currency as streamed and as restated afterwards.
+
+    The streamed figure counts every message, retries included, at the rate live on
+    arrival. The restated one counts each order once, by its first message, at the
+    rate valid at order time.
+    """
+    use_utc(spark)
+    orders = _orders(spark, folder, "msg_offset", "order_id", "ingest_time", "currency", "amount",
+                     "order_time", timed=True)
+    rates = read_table(spark, folder, "currency_rates")
+
+    def daily(messages: DataFrame, at: str) -> DataFrame:
+        priced = price_orders(messages, rates, at=at)
+        # Whole kilograms times a rate of six decimals: six decimals hold it exactly.
+        return priced.groupBy(F.to_date("order_time").alias("day"), "currency").agg(
+            F.sum(_order_gmv(priced)).cast("decimal(36,6)").alias(at))
+
+    both = daily(orders, "ingest_time").unionByName(
+        daily(order_dedup(orders), "order_time"), allowMissingColumns=True)
+    sums = both.groupBy("day", "currency").agg(
+        F.max("ingest_time").alias("streamed"), F.max("order_time").alias("restated"))
+    nothing = F.lit(0).cast("decimal(36,6)")
+    change = F.coalesce("restated", nothing) - F.coalesce("streamed", nothing)
+    return sums.where(F.coalesce("streamed", "restated").isNotNull()).select(
+        "day", "currency", F.col("streamed").cast("decimal(38,9)").alias("streamed_gmv"),
+        F.col("restated").cast("decimal(38,9)").alias("restated_gmv"),
+        change.cast("decimal(38,9)").alias("difference"))
+
+
 def windowed_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and total kilograms per item per 10 s event-time window."""
     use_utc(spark)
@@ -132,8 +192,8 @@ def windowed_order_counts(spark: SparkSession, folder: str) -> DataFrame:
 def running_gmv(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-item totals over all priced orders (the final state).
 
-    GMV multiplies the kilogram total by the highest rate seen in the group,
-    as the original job does, rather than converting each order.
+    GMV is the kilogram total times the highest rate seen in the group; orders are
+    not converted one by one.
     """
     use_utc(spark)
     orders = _orders(spark, folder, "ingest_time", "item", "currency", "amount", "order_time")
@@ -184,7 +244,7 @@ def running_country_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per row key (order time + 1 s, item, country name): the latest parts.
 
     Rows whose key has a null part are left out (the wide-column store cannot
-    hold them; :func:`sluice.sinks.keyed.split_null_keys` sets them aside).
+    hold them; :func:`sluice.sinks.wide_column.write_cells` sets them aside).
     """
     use_utc(spark)
     orders = _orders(spark, folder, "ingest_time", "item", "currency", "order_time")
@@ -326,18 +386,15 @@ def unmatched_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
 # Message-level reports over the raw stream
 # ---------------------------------------------------------------------------
 
-def late_order_report(spark: SparkSession, folder: str, delay_seconds: int = 5,
-                      bucket_seconds: int = 60) -> DataFrame:
-    """Messages that arrive behind the event-time watermark, with their lag.
+def with_watermark(orders: DataFrame, delay_seconds: int, bucket_seconds: int = 60) -> DataFrame:
+    """Add ``watermark``, the event-time watermark just before each message.
 
-    The watermark before a message is the greatest event time among the
-    messages that arrived before it, minus ``delay_seconds``. A running maximum
-    over the whole stream is computed in two levels so that no single task
-    holds the stream: within each arrival bucket, and across buckets from a
-    table of one row per bucket.
+    It is the greatest event time among the messages that arrived before, minus
+    ``delay_seconds``; null at first. A running maximum over the whole stream is
+    computed in two levels so that no single task holds the stream: within each
+    arrival bucket, and across buckets from a table of one row per bucket, which
+    grows with the span of time and not with the number of messages.
     """
-    use_utc(spark)
-    orders = _orders(spark, folder, "msg_offset", "order_id", "order_time", "ingest_time")
     staged = orders.withColumn(
         "_ab", micros_bucket(F.unix_micros("ingest_time"), bucket_seconds * 1_000_000)
     )
@@ -351,9 +408,16 @@ def late_order_report(spark: SparkSession, folder: str, delay_seconds: int = 5,
     )
     joined = staged.join(carry, staged["_ab"] == carry["_cb"], "left")
     high = F.greatest(F.col("_in_bucket"), F.col("_carry"))
-    marked = joined.withColumn(
+    return joined.withColumn(
         "watermark", high - F.make_dt_interval(secs=F.lit(delay_seconds))
-    )
+    ).drop("_ab", "_in_bucket", "_cb", "_carry")
+
+
+def late_order_report(spark: SparkSession, folder: str, delay_seconds: int = 5) -> DataFrame:
+    """Messages that arrive behind the event-time watermark, with their lag."""
+    use_utc(spark)
+    orders = _orders(spark, folder, "msg_offset", "order_id", "order_time", "ingest_time")
+    marked = with_watermark(orders, delay_seconds)
     late = marked.where(
         F.col("order_time").isNotNull() & (F.col("order_time") < F.col("watermark"))
     )

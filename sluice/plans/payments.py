@@ -56,3 +56,16 @@ def topic_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     messages = to_json_messages(read_table(spark, folder, "payment_log"), key="msg_offset")
     return from_json_messages(messages, SCHEMAS["payment_log"])
+
+
+def payment_lines(messages: DataFrame) -> DataFrame:
+    """One typed row per payment line of JSON messages, counted from 1 in each message.
+
+    ``messages`` has the JSON text in ``value``. A message without lines gives no row;
+    a null line gives a row with null fields.
+    """
+    read = from_json_messages(messages, SCHEMAS["payment_log"])
+    lines = read.select("*", F.posexplode("w_data").alias("_at", "_line"))
+    return lines.select(
+        "msg_offset", (F.col("_at") + 1).alias("line_no"), "w_es", "w_type", "w_ts", "w_table",
+        "_line.pay_info", "_line.online_fee", "_line.sign", "_line.account_pay_fee")

@@ -26,6 +26,8 @@ from sluice.sinks.files import write_batch_partitioned
 from sluice.sources.tables import read_table
 from sluice.streaming.keyed_store import COMPACT_EVERY, read_store, write_changes
 from sluice.streaming.replay import replay
+from sluice.streaming.state import state_rows
+from sluice.streaming.stateful import read_dedup, start_order_dedup
 
 GMV_KEYS = ["window_end", "item", "currency_time", "rate", "gdp"]
 
@@ -242,6 +244,57 @@ def gmv_retract_changelog(spark: SparkSession, folder: str, step_seconds: int =
     return out.select("item", "step_end", "r.op", "r.order_cnt", "r.gmv")
 
 
+def order_dedup_stream_state(spark: SparkSession, folder: str,
+                             slice_seconds: int = 10 * 86400) -> DataFrame:
+    """Producer retries dropped by a stream that remembers every order id.
+
+    The stream stops after each slice of the topic and resumes from its saved state.
+    An order keeps its message with the smallest offset, so the split into slices
+    does not alter the result.
+    """
+    use_utc(spark)
+    root = job_folder(spark, "first-messages")
+    store = os.path.join(root, "orders")
+    _replay_orders(spark, folder, slice_seconds, lambda orders: start_order_dedup(
+        orders, store, os.path.join(root, "_checkpoint")))
+    return read_dedup(spark, store).select(
+        "order_id", "msg_offset", "msg_partition", "ingest_time", "item", "currency", "amount",
+        "order_time")
+
+
+def start_order_memory(orders: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Remember per order id and topic partition the messages read; writes no output.
+
+    What the stream knows is read from its saved state, see :func:`order_memory`.
+    """
+    seen = orders.groupBy("order_id", "msg_partition").agg(
+        F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
+    return _run(seen.writeStream.outputMode("update").format("noop"), checkpoint)
+
+
+def order_memory(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Position, messages and order ids per topic partition, from a stopped stream's state.
+
+    An order id counts for the partition that its first message came from.
+    """
+    held = state_rows(spark, checkpoint).select(
+        "key.order_id", "key.msg_partition", F.col("value.min").alias("first_offset"),
+        F.col("value.max").alias("last_offset"), F.col("value.count").alias("messages"))
+    read = held.groupBy("msg_partition").agg(
+        F.max("last_offset").alias("last_offset"), F.sum("messages").alias("messages"))
+    owned = held.groupBy("order_id").agg(F.min_by("msg_partition", "first_offset").alias("msg_partition"))
+    owned = owned.groupBy("msg_partition").agg(F.count(F.lit(1)).alias("order_ids"))
+    return read.join(owned, "msg_partition", "left").select(
+        "msg_partition", "last_offset", "messages", F.coalesce("order_ids", F.lit(0)).alias("order_ids"))
+
+
+def stream_state_report(spark: SparkSession, folder: str, slice_seconds: int = 10 * 86400) -> DataFrame:
+    """Run a stream that remembers order ids over the whole topic, then report its saved state."""
+    checkpoint = job_folder(spark, "order-memory")
+    _replay_orders(spark, folder, slice_seconds, lambda orders: start_order_memory(orders, checkpoint))
+    return order_memory(spark, checkpoint)
+
+
 # ---------------------------------------------------------------------------
 # Streams into databases and topics
 # ---------------------------------------------------------------------------

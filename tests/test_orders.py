@@ -24,6 +24,8 @@ JOBS = [
     "duplicate_order_messages",
     "order_day_buckets",
     "hourly_top_orders",
+    "windowed_gmv_late_rows",
+    "gmv_restatement_daily",
 ]
 
 

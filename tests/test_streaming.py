@@ -60,7 +60,7 @@ def test_retract_changelog_ends_at_running_totals(spark, odd):
 def test_fanout_writes_both_sinks(spark, odd):
     rows = {r.sink: r.rows for r in jobs.statement_set_fanout(spark, odd).collect()}
     assert rows["day_buckets"] == read_table(spark, odd, "order_stream").count()
-    assert rows["window_counts"] > 0
+    assert rows["window_counts"] == orders.windowed_order_counts(spark, odd).count()
 
 
 def test_archive_stream_stores_every_message_once(spark, odd, scratch):

@@ -11,10 +11,12 @@ JOBS = [
     (tracking, "page_exposure_clicks"),
     (tracking, "page_views_per_minute"),
     (tracking, "item_conversion_daily"),
+    (tracking, "item_order_funnel_daily"),
     (tracking, "dynamic_index_routing"),
     (tracking, "format_relay"),
     (order_states, "net_product_sales"),
     (order_states, "cancelled_orders_daily"),
+    (order_states, "order_fulfilment_times"),
     (order_states, "latest_order_with_details"),
     (order_states, "stream_stream_join"),
     (payments, "payment_extract"),
