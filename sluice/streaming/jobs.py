@@ -30,6 +30,9 @@ from sluice.streaming.state import state_rows
 from sluice.streaming.stateful import read_dedup, start_order_dedup
 
 GMV_KEYS = ["window_end", "item", "currency_time", "rate", "gdp"]
+# One batch's share of the windows, as stored.
+GMV_SHARES = ("window_end TIMESTAMP, item STRING, currency_time TIMESTAMP, rate DECIMAL(18,6), "
+              "gdp DECIMAL(38,18), order_cnt BIGINT, kg DECIMAL(31,3), day DATE")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -39,46 +42,56 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 
 # ---------------------------------------------------------------------------
-# Flagship: windowed GMV, upserted by group as rows arrive
+# Flagship: windowed GMV, updated as rows arrive
 # ---------------------------------------------------------------------------
 
-def start_windowed_gmv(orders: DataFrame, rates: DataFrame, store: str, checkpoint: str,
-                       late_delay: str | None = None,
+def start_windowed_gmv(orders: DataFrame, rates: Callable[[], DataFrame], store: str, checkpoint: str,
+                       publish: Callable[[DataFrame], None] | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Stream of orders priced on arrival, 10 s windows upserted into a keyed store.
-
-    The job runs in update mode: each batch emits the groups it changed, and
-    the store keeps the newest aggregate per group, so rows count however late
-    they arrive. With ``late_delay`` the state of windows older than the
-    watermark is dropped (and so are later rows for them).
+    """Stream of orders priced on arrival, counted and summed per 10 s window.
+
+    ``rates`` gives the currency history anew for every batch, so a rate added while
+    the stream runs prices the next orders; pass the ``get`` of a
+    :class:`~sluice.streaming.stateful.Refreshing` to reload it at intervals. Each batch
+    stores its own share of the windows by day, and reading adds the shares up: rows
+    count however late they arrive, and a batch that runs again replaces its share.
+    ``publish`` gets the new totals of the windows that a batch touched.
     """
-    timed = orders.where(F.col("order_time").isNotNull())
-    if late_delay:
-        timed = timed.withWatermark("order_time", late_delay)
-    priced = price_orders(timed, rates)
-    grouped = priced.groupBy(
-        F.window("order_time", "10 seconds").end.alias("window_end"),
-        "item", "currency_time", "rate", "gdp",
-    ).agg(F.count(F.lit(1)).alias("order_cnt"), F.sum(kilograms(F.col("amount"))).alias("kg"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*GMV_KEYS, "order_cnt", "kg", F.lit(True).alias("live"),
-                            F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, store, batch_id, GMV_KEYS, COMPACT_EVERY)
-
-    return _run(grouped.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
-                available_now)
-
-
-def read_windowed_gmv(spark: SparkSession, store: str) -> DataFrame:
-    """The windowed GMV held by the keyed store of :func:`start_windowed_gmv`."""
-    rows = read_store(spark, store, GMV_KEYS)
-    return rows.select(
+        priced = price_orders(batch.where(F.col("order_time").isNotNull()), rates())
+        share = priced.groupBy(
+            F.window("order_time", "10 seconds").end.alias("window_end"), *GMV_KEYS[1:]
+        ).agg(F.count(F.lit(1)).alias("order_cnt"), F.sum(kilograms(F.col("amount"))).alias("kg"))
+        path = os.path.join(store, f"batch={batch_id}")
+        share.withColumn("day", F.to_date("window_end")).write.mode("overwrite").partitionBy("day").parquet(path)
+        if publish:
+            spark = batch.sparkSession
+            touched = spark.read.schema(GMV_SHARES).parquet(path).select("day", *GMV_KEYS)
+            days = [r.day for r in touched.select("day").distinct().collect()]
+            shares = _gmv_shares(spark, store).where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+            same = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in GMV_KEYS]
+            publish(_gmv_totals(shares.alias("s").join(touched.alias("t"), same, "left_semi")))
+
+    return _run(orders.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
+def _gmv_shares(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(f"{GMV_SHARES}, batch BIGINT").parquet(store)
+
+
+def _gmv_totals(shares: DataFrame) -> DataFrame:
+    totals = shares.groupBy(*GMV_KEYS).agg(F.sum("order_cnt").alias("order_cnt"), F.sum("kg").alias("kg"))
+    return totals.select(
         ts_text(F.col("window_end")).alias("log_ts"), "item", "order_cnt", "currency_time",
         "rate", (F.col("kg") * F.col("rate")).cast("decimal(38,18)").alias("gmv"), "gdp",
     )
 
 
+def read_windowed_gmv(spark: SparkSession, store: str) -> DataFrame:
+    """The windowed GMV held by the store of :func:`start_windowed_gmv`."""
+    return _gmv_totals(_gmv_shares(spark, store))
+
+
 # ---------------------------------------------------------------------------
 # Change-log mirror into a keyed store
 # ---------------------------------------------------------------------------
@@ -422,33 +435,26 @@ def start_document_routing(lines: DataFrame, index_root: str, checkpoint: str,
     return writer.start()
 
 
-def start_windowed_gmv_to_database(orders: DataFrame, rates: DataFrame, url: str, table: str,
-                                   checkpoint: str, late_delay: str | None = None,
-                                   driver: str | None = None,
+def start_windowed_gmv_to_database(orders: DataFrame, rates: Callable[[], DataFrame], url: str, table: str,
+                                   store: str, checkpoint: str, driver: str | None = None,
                                    available_now: bool = True) -> StreamingQuery:
-    """The flagship as a stream upserted into a database table by its group key."""
+    """:func:`start_windowed_gmv` with its totals upserted into a database table."""
     from sluice.sinks import jdbc
 
-    timed = orders.where(F.col("order_time").isNotNull())
-    if late_delay:
-        timed = timed.withWatermark("order_time", late_delay)
-    grouped = price_orders(timed, rates).groupBy(
-        F.window("order_time", "10 seconds").end.alias("window_end"),
-        "item", "currency_time", "rate", "gdp",
-    ).agg(F.count(F.lit(1)).alias("order_cnt"), F.sum(kilograms(F.col("amount"))).alias("kg"))
-    rows = grouped.select(
-        ts_text(F.col("window_end")).alias("log_ts"), "item", "order_cnt", "currency_time",
-        "rate", (F.col("kg") * F.col("rate")).cast("decimal(38,18)").alias("gmv"), "gdp")
-    keys = ["log_ts", "item", "currency_time", "rate", "gdp"]
-    sink = jdbc.upsert_sink(url, table, keys, rows.columns, driver or jdbc.DERBY_DRIVER)
-    return _run(rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
-                available_now)
+    def publish(totals: DataFrame) -> None:
+        jdbc.upsert(totals, url, table, ["log_ts", "item", "currency_time", "rate", "gdp"], totals.columns,
+                    driver or jdbc.DERBY_DRIVER)
+
+    return start_windowed_gmv(orders, rates, store, checkpoint, publish, available_now)
 
 
 def start_running_gmv_to_database(orders: DataFrame, rates: DataFrame, url: str, table: str,
                                   checkpoint: str, driver: str | None = None,
                                   available_now: bool = True) -> StreamingQuery:
-    """Running per-item totals, upserted by item as orders arrive."""
+    """Running per-item totals, upserted by item as orders arrive.
+
+    The rates are those known when the stream starts.
+    """
     from sluice.sinks import jdbc
 
     grouped = price_orders(orders, rates).groupBy("item").agg(

@@ -49,11 +49,10 @@ def test_state_reader_sees_window_state(spark, odd, scratch):
     from sluice.streaming.replay import slice_stream, write_slices_in_order
     from sluice.streaming.state import committed_offsets, state_metadata, state_rows
 
-    topic, store, ckpt = (os.path.join(scratch, p) for p in ("t", "s", "c"))
+    topic, ckpt = (os.path.join(scratch, p) for p in ("t", "c"))
     write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 10 * 86400, topic)
     stream = slice_stream(spark, topic, SCHEMAS["order_stream"])
-    jobs.start_windowed_gmv(stream, read_table(spark, odd, "currency_rates"), store,
-                            ckpt).awaitTermination()
+    jobs.start_order_memory(stream, ckpt).awaitTermination()
     assert state_rows(spark, ckpt).count() > 0
     assert state_metadata(spark, ckpt).count() >= 1
     assert committed_offsets(spark, ckpt).count() >= 1

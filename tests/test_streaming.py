@@ -36,11 +36,32 @@ def test_windowed_gmv_stream_equals_batch(spark, odd, scratch):
     write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 5 * 86400, topic)
     stream = slice_stream(spark, topic, SCHEMAS["order_stream"])
     rates = read_table(spark, odd, "currency_rates")
-    jobs.start_windowed_gmv(stream, rates, store, ckpt).awaitTermination()
+    jobs.start_windowed_gmv(stream, lambda: rates, store, ckpt).awaitTermination()
     got = jobs.read_windowed_gmv(spark, store)
     assert_same_rows(got.collect(), orders.windowed_gmv(spark, odd).collect())
 
 
+def test_rates_added_while_the_stream_runs_price_the_next_orders(spark, scratch):
+    order = spark.range(1).select(
+        F.lit("pen").alias("item"), F.lit("EUR").alias("currency"), F.lit(2.0).alias("amount"),
+        F.timestamp_seconds(F.lit(100)).alias("ingest_time"), F.timestamp_seconds(F.lit(95)).alias("order_time"))
+    rate = spark.range(1).select(
+        F.lit(1).cast("long").alias("rate_id"), F.lit("c").alias("op"), F.lit("EUR").alias("currency_name"),
+        F.lit("x").alias("country"), F.lit(3).cast("decimal(18,6)").alias("rate"),
+        F.lit(1).cast("decimal(38,18)").alias("gdp"), F.timestamp_seconds(F.lit(50)).alias("currency_time"))
+    topic, rates, store, ckpt = (os.path.join(scratch, p) for p in ("topic", "rates", "store", "ckpt"))
+    rate.where("false").write.parquet(rates)
+    for _ in range(3):
+        order.write.mode("append").parquet(topic)
+        stream = slice_stream(spark, topic, order.schema)
+        jobs.start_windowed_gmv(stream, lambda: spark.read.schema(rate.schema).parquet(rates), store, ckpt) \
+            .awaitTermination()
+        if not spark.read.parquet(rates).count():
+            rate.write.mode("append").parquet(rates)
+    # The first order came before its rate was known.
+    assert [(r.order_cnt, int(r.gmv)) for r in jobs.read_windowed_gmv(spark, store).collect()] == [(2, 12000)]
+
+
 def test_window_with_lateness_drops_only_late_rows(spark, odd):
     counted = jobs.stream_window_with_lateness(spark, odd).agg(F.sum("order_cnt")).first()[0]
     total = read_table(spark, odd, "order_stream").where("order_time IS NOT NULL").count()
@@ -175,8 +196,8 @@ def test_gmv_streams_upsert_into_database(spark, odd, scratch):
     write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 16 * 86400, topic)
     rates = read_table(spark, odd, "currency_rates")
     url = derby_url("gmv_upsert_test")
-    jobs.start_windowed_gmv_to_database(slice_stream(spark, topic, SCHEMAS["order_stream"]), rates,
-                                        url, "WINDOWED_GMV",
+    jobs.start_windowed_gmv_to_database(slice_stream(spark, topic, SCHEMAS["order_stream"]), lambda: rates,
+                                        url, "WINDOWED_GMV", os.path.join(scratch, "shares"),
                                         os.path.join(scratch, "c1")).awaitTermination()
     jobs.start_running_gmv_to_database(slice_stream(spark, topic, SCHEMAS["order_stream"]), rates,
                                        url, "RUNNING_GMV",
