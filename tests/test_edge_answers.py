@@ -11,6 +11,7 @@ from sluice.operators.versions import asof_join, key_buckets, micros_bucket, val
 from sluice.plans.cdc import require_complete
 from sluice.plans.tracking import from_json_messages
 from sluice.sinks.files import read_csv, write_csv
+from sluice.sinks.jdbc import table_exists
 from sluice.sources.tables import read_table
 from sluice.streaming import jobs
 
@@ -87,3 +88,9 @@ def test_quoted_and_plain_numbers_decode_alike(spark):
     rows = [(r.id, r.ok, r.pay and [tuple(x) for x in r.pay], r.d and str(r.d)) for r in got.collect()]
     assert rows == [(7, True, [(89.0, "5"), (1.5, "6")], "1.25"), (7, True, [(None, None)], "1.25"),
                     (None, None, None, None)]
+
+
+def test_an_unreachable_database_is_no_missing_table(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        table_exists(spark, "jdbc:derby:memory:nowhere", "T")
+    assert not table_exists(spark, "jdbc:derby:memory:somewhere;create=true", "T")
