@@ -13,7 +13,9 @@ Short strings of ordinary writing can pass such tests by chance more easily than
 long ones, so the p-value needed depends on length. Random tokens spread evenly
 over all p-values and ordinary ones crowd near zero. For each class of lengths the
 counts over the whole corpus show how many tokens above a cut are more than an
-even spread explains, and the lowest cut is taken at which these are few.
+even spread explains, and the lowest cut is taken at which these are few. A token
+counts once however often it occurs, since its copies all have one p-value; the cut
+then applies to every copy.
 
 Null texts count as empty and have no secrets. Every row is scanned by itself, and
 repeated rows count as often as they occur.
@@ -131,13 +133,18 @@ def length_class(length: int) -> int:
     return int(4 * math.log2(length / 20))
 
 
+def token_key(token: str) -> int:
+    """A 64-bit hash that all copies of a token share."""
+    return int.from_bytes(hashlib.blake2b(token.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def as_text(spans: Iterable[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
 SPAN = "start int, kind int, end int"
 FOUND = (f"doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, base array<struct<{SPAN}>>, "
-         "tokens array<struct<start int, kind int, end int, class int, bin int>>")
+         "tokens array<struct<start int, kind int, end int, class int, bin int, key long>>")
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -154,13 +161,14 @@ def scanned(docs: DataFrame) -> DataFrame:
                     if any(start < m.end() and m.start() < end for start, _, end in base):
                         continue
                     if (p := randomness(m[0])) is not None:
-                        tokens.append((m.start(), 3, m.end(), length_class(len(m[0])), min(int(p * BINS), BINS - 1)))
+                        tokens.append((m.start(), 3, m.end(), length_class(len(m[0])), min(int(p * BINS), BINS - 1),
+                                       token_key(m[0])))
                 kinds = [kind for _, kind, _ in base]
                 digest = hashlib.sha256(as_text(base).encode()).hexdigest()
                 rows.append((doc_id, *(kinds.count(k) for k in range(3)), digest, base, tokens))
             columns = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "base", "tokens"]
             out = pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-            for column, names in (("base", ("start", "kind", "end")), ("tokens", ("start", "kind", "end", "class", "bin"))):
+            for column, names in (("base", ("start", "kind", "end")), ("tokens", ("start", "kind", "end", "class", "bin", "key"))):
                 out[column] = [[dict(zip(names, x, strict=True)) for x in xs] for xs in out[column]]
             yield out
 
@@ -170,7 +178,7 @@ def scanned(docs: DataFrame) -> DataFrame:
 def length_cuts(counts: dict[int, dict[int, int]], false_share: float = FALSE_SHARE) -> dict[int, int]:
     """For each class of lengths, the lowest p-value bin from which tokens are reported.
 
-    ``counts`` has the tokens of each class by bin. The upper half of the p-values
+    ``counts`` has the different tokens of each class by bin. The upper half of the p-values
     tells how many random tokens fall into a bin.
     """
     cuts = {}
@@ -190,7 +198,8 @@ def secrets(docs: DataFrame) -> DataFrame:
     found = scanned(docs).checkpoint()
     counts = defaultdict(dict)
     # At most BINS rows for each class of lengths.
-    for row in found.select(F.explode("tokens").alias("t")).groupBy("t.class", "t.bin").count().collect():
+    different = found.select(F.explode("tokens").alias("t")).select("t.class", "t.bin", "t.key").distinct()
+    for row in different.groupBy("class", "bin").count().collect():
         counts[row["class"]][row["bin"]] = row["count"]
     cuts = length_cuts(counts)
     cut = F.create_map(*(F.lit(x) for item in cuts.items() for x in item)) if cuts else None

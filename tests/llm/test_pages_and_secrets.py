@@ -84,3 +84,11 @@ def test_random_tokens_are_added_and_words_are_not(spark):
     assert not any(got[i].spans for i in [*range(200, 300), 900, 901])
     assert randomness("donaudampfschifffahrt") is None
     assert length_cuts({0: {0: 1000, 10: 900, 30: 2, 40: 2}})[0] > 10
+
+
+def test_a_secret_in_many_documents_is_reported_in_each(spark):
+    draw = random.Random(3)  # made-up tokens
+    tokens = ("".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(100))
+    token = next(t for t in tokens if 0.1 < randomness(t) < 0.4)
+    docs = spark.createDataFrame([(i, f"text {token} end") for i in range(300)], "doc_id long, text string")
+    assert {r.spans for r in secrets(docs).collect()} == {"random:5:45"}
