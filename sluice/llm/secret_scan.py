@@ -2,8 +2,11 @@
 
 Known kinds are found by pattern: assignments to secret-sounding names, access
 keys and long hexadecimal strings. Other long tokens are tested for randomness.
-The encoding of a token is inferred from the characters it uses; a token of
-letters of one case only is taken for a word. Under the encoding the token must
+Signs like - and / can belong to a token or join it to a prefix or a path, so a
+token is tested in whole and in its long parts between such signs, and what is
+found there is reported as one secret where it overlaps.
+The encoding of a token is inferred from the characters it uses; letters of one
+case only are taken for words. Under the encoding the token must
 look like independent uniform symbols to three tests: chi-squared uniformity over
 the alphabet, the number of runs above and below its middle, and the correlation
 of neighbours. The smallest of the three p-values, corrected for three tests, is
@@ -31,7 +34,7 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.corpus import read_table
@@ -47,17 +50,23 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
-# Alphabets of common encodings, smallest first, and the kinds of characters each must show.
+# Alphabets of common encodings, smallest first.
 ENCODINGS = (
-    (DIGITS + "abcdef", (DIGITS, LOWER)),
-    (DIGITS + "ABCDEF", (DIGITS, UPPER)),
-    (UPPER + "234567", (DIGITS, UPPER)),
-    (DIGITS + LOWER, (DIGITS, LOWER)),
-    (DIGITS + UPPER, (DIGITS, UPPER)),
-    (UPPER + LOWER + DIGITS, (DIGITS, LOWER, UPPER)),
-    (UPPER + LOWER + DIGITS + "+/", (DIGITS, LOWER, UPPER)),
-    (UPPER + LOWER + DIGITS + "-_", (DIGITS, LOWER, UPPER)),
+    DIGITS,
+    DIGITS + "abcdef",
+    DIGITS + "ABCDEF",
+    UPPER + "234567",
+    DIGITS + LOWER,
+    DIGITS + UPPER,
+    UPPER + LOWER,
+    UPPER + LOWER + DIGITS,
+    UPPER + LOWER + DIGITS + "+/",
+    UPPER + LOWER + DIGITS + "-_",
 )
+# Words of one case, alone or joined by signs.
+PLAIN = re.compile(r"[a-z+/_-]*|[A-Z+/_-]*")
+# What lies between the signs of one encoding, of the other, and of both.
+PARTS = tuple(re.compile(f"[{signs}]{{20,}}") for signs in ("A-Za-z0-9_-", "A-Za-z0-9+/", "A-Za-z0-9"))
 CELLS = 8
 # Bins of the p-value, and the share of ordinary tokens accepted among those reported.
 BINS = 50
@@ -72,13 +81,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def parts_of(start: int, token: str) -> list[tuple[int, int]]:
+    """(start, end) of a token that begins at ``start``, and of its long parts between signs."""
+    inner = {(start + m.start(), start + m.end()) for part in PARTS for m in part.finditer(token)}
+    return sorted(inner | {(start, start + len(token))})
+
+
 def inferred_alphabet(token: str) -> str | None:
-    """The smallest alphabet that has all characters of the token and whose kinds it shows."""
+    """The smallest alphabet that has all characters of the token; None for words of one case."""
+    if PLAIN.fullmatch(token):
+        return None
     used = set(token)
-    for alphabet, kinds in ENCODINGS:
-        if used <= set(alphabet):
-            return alphabet if all(used & set(kind) for kind in kinds) else None
-    return None
+    return next((alphabet for alphabet in ENCODINGS if used <= set(alphabet)), None)
 
 
 def _two_sided(z: float) -> float:
@@ -144,11 +158,11 @@ def as_text(spans: Iterable[tuple[int, int, int]]) -> str:
 
 SPAN = "start int, kind int, end int"
 FOUND = (f"doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, base array<struct<{SPAN}>>, "
-         "tokens array<struct<start int, kind int, end int, class int, bin int, key long>>")
+         "tokens array<array<struct<start int, kind int, end int, class int, bin int, key long>>>")
 
 
 def scanned(docs: DataFrame) -> DataFrame:
-    """Spans by pattern and tested tokens of every document."""
+    """Spans by pattern of every document, and its tokens, each with all tested parts."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,18 +172,25 @@ def scanned(docs: DataFrame) -> DataFrame:
                 base = pattern_spans(text)
                 tokens = []
                 for m in TOKEN.finditer(text):
-                    if any(start < m.end() and m.start() < end for start, _, end in base):
-                        continue
-                    if (p := randomness(m[0])) is not None:
-                        tokens.append((m.start(), 3, m.end(), length_class(len(m[0])), min(int(p * BINS), BINS - 1),
-                                       token_key(m[0])))
+                    known = [(start, end) for start, _, end in base if start < m.end() and m.start() < end]
+                    tested = []
+                    for start, end in parts_of(m.start(), m[0]):
+                        part = text[start:end]
+                        if any(a < end and start < b for a, b in known) or (p := randomness(part)) is None:
+                            continue
+                        tested.append((start, 3, end, length_class(len(part)), min(int(p * BINS), BINS - 1),
+                                       token_key(part)))
+                    if tested:
+                        tokens.append(tested)
                 kinds = [kind for _, kind, _ in base]
                 digest = hashlib.sha256(as_text(base).encode()).hexdigest()
                 rows.append((doc_id, *(kinds.count(k) for k in range(3)), digest, base, tokens))
             columns = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "base", "tokens"]
             out = pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-            for column, names in (("base", ("start", "kind", "end")), ("tokens", ("start", "kind", "end", "class", "bin", "key"))):
-                out[column] = [[dict(zip(names, x, strict=True)) for x in xs] for xs in out[column]]
+            named = lambda names, xs: [dict(zip(names, x, strict=True)) for x in xs]
+            out["base"] = [named(("start", "kind", "end"), xs) for xs in out["base"]]
+            out["tokens"] = [[named(("start", "kind", "end", "class", "bin", "key"), x) for x in xs]
+                             for xs in out["tokens"]]
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(scan, FOUND)
@@ -193,21 +214,35 @@ def length_cuts(counts: dict[int, dict[int, int]], false_share: float = FALSE_SH
     return cuts
 
 
+def united(spans: Column) -> Column:
+    """Spans in order, with those that overlap made one."""
+
+    def add(out: Column, span: Column) -> Column:
+        last = F.get(out, F.size(out) - 1)
+        longer = F.struct(last["start"].alias("start"), last["kind"].alias("kind"),
+                          F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(last["end"] > span["start"], F.concat(F.slice(out, 1, F.size(out) - 1), F.array(longer))) \
+            .otherwise(F.concat(out, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast(f"array<struct<{SPAN}>>"), add)
+
+
 def secrets(docs: DataFrame) -> DataFrame:
     """Every document's secrets: counts and digest of those by pattern, and all spans."""
     found = scanned(docs).checkpoint()
     counts = defaultdict(dict)
     # At most BINS rows for each class of lengths.
-    different = found.select(F.explode("tokens").alias("t")).select("t.class", "t.bin", "t.key").distinct()
+    different = found.select(F.explode(F.flatten("tokens")).alias("t")).select("t.class", "t.bin", "t.key").distinct()
     for row in different.groupBy("class", "bin").count().collect():
         counts[row["class"]][row["bin"]] = row["count"]
     cuts = length_cuts(counts)
     cut = F.create_map(*(F.lit(x) for item in cuts.items() for x in item)) if cuts else None
-    random = F.filter("tokens", lambda t: t["bin"] >= F.element_at(cut, t["class"])) if cuts else F.col("tokens")
-    plain = F.transform(random, lambda t: F.struct(
+    random = lambda parts: F.filter(parts, lambda t: t["bin"] >= F.element_at(cut, t["class"])) if cuts else parts
+    plain = lambda parts: F.transform(random(parts), lambda t: F.struct(
         t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end")))
+    found_random = F.flatten(F.transform("tokens", lambda parts: united(plain(parts))))
     names = F.array(*map(F.lit, KINDS))
-    spans = F.transform(F.array_sort(F.concat("base", plain)), lambda s: F.concat_ws(
+    spans = F.transform(F.array_sort(F.concat("base", found_random)), lambda s: F.concat_ws(
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256",
                         F.array_join(spans, ",").alias("spans"))

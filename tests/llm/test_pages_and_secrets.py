@@ -92,3 +92,17 @@ def test_a_secret_in_many_documents_is_reported_in_each(spark):
     token = next(t for t in tokens if 0.1 < randomness(t) < 0.4)
     docs = spark.createDataFrame([(i, f"text {token} end") for i in range(300)], "doc_id long, text string")
     assert {r.spans for r in secrets(docs).collect()} == {"random:5:45"}
+
+
+def test_secrets_behind_prefixes_and_paths_are_found_in_whole(spark):
+    draw = random.Random(4)  # made-up keys
+    lower, letters = string.ascii_lowercase + string.digits, string.ascii_letters
+    kinds = [("sk_live_", lower, ""), ("reset/", lower, "/now"), ("", letters, ""), ("", letters + string.digits + "+/", "")]
+    rows = [(i, f"see {before}{''.join(draw.choices(signs, k=40))}{after} end")
+            for i, (before, signs, after) in enumerate(kinds * 100)]
+    rows += [(i, "read some-long-name/of_ordinary-lower-words and AnotherOrdinaryNameOfTwoCases") for i in range(400, 500)]
+    got = {r.doc_id: r.spans for r in secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for kind, (before, _, _) in enumerate(kinds):
+        start = 4 + len(before)
+        assert sum(got[i] == f"random:{start}:{start + 40}" for i in range(kind, 400, 4)) >= 90
+    assert not any(got[i] for i in range(400, 500))
