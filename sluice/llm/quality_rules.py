@@ -27,6 +27,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
+# Scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
 # Documents that the cost and selectivity of the rules are estimated on.
 SAMPLE_DOCUMENTS = 256
 
@@ -99,6 +102,18 @@ class Rule:
     rejects: Callable[[dict[str, Column]], Column]
 
 
+def _unspaced(text: Column) -> Column:
+    """True where most letters are of scripts without spaces between words."""
+    without = lambda characters: F.length(F.regexp_replace(text, characters, ""))
+    return without(rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]") > without(f"[{UNSPACED}]")
+
+
+def _odd_length(m: dict[str, Column]) -> Column:
+    # Without spaces between words, what stands between spaces is a sentence or a paragraph.
+    mean = m["word_chars"] / F.greatest(m["n_words"], F.lit(1))
+    return (mean < 2) | ((mean > 20) & ~_unspaced(m["text"]))
+
+
 def _shouted(m: dict[str, Column]) -> Column:
     upper = F.filter(m["words"], lambda w: (w == F.upper(w)) & (w != F.lower(w)))
     return F.size(upper) * 2 > m["n_words"]
@@ -115,7 +130,7 @@ BASE_RULES = (
 )
 STYLE_RULES = (
     Rule("symbols", lambda m: m["n_symbols"] * 5 > m["n_words"]),
-    Rule("word length", lambda m: ~(m["word_chars"] / F.greatest(m["n_words"], F.lit(1))).between(2, 20)),
+    Rule("word length", _odd_length),
     Rule("exclamations", lambda m: count_of(m["text"], "!") * 5 > m["n_words"]),
     Rule("upper case", _shouted),
     Rule("stuttered words", _stuttered),

@@ -43,6 +43,16 @@ def test_accepted_keeps_all_columns_and_agrees_with_the_report(spark):
     assert accepted(docs.limit(0)).count() == 0
 
 
+def test_long_words_are_judged_only_where_spaces_part_words(spark):
+    draw = np.random.default_rng(5)
+    # Made-up articles of 25 paragraphs: Chinese, Thai, and Latin letters without spaces.
+    signs = ["山水花鳥風月春夏秋冬東西南北天地人心", "กขคงจชซดตถทนบปผพมยรลวสหอ", "abcdefghijklmnopqrstuvwxyz"]
+    texts = ["\n".join("".join(draw.choice(list(x), 60)) + "。2024" for _ in range(25)) for x in signs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in accepted(docs).collect()} == {0, 1}
+    assert {r.doc_id: r.kept for r in judged(docs).collect()} == {0: True, 1: True, 2: False}
+
+
 def test_classifier_finds_the_bad_passage_from_document_labels(spark):
     draw = np.random.default_rng(1)
     names = ["river", "stone", "walks", "quiet", "under", "light", "seven", "green", "house", "paper"]
