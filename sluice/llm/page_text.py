@@ -11,7 +11,8 @@ The wrapper tells where a host keeps its articles: in an element that says so, o
 else in the smallest element that holds most of the varying text. From every page
 the text blocks of that element are taken in order, without menus, headers,
 footers, sidebars, notices, adverts, forms, comments and code, which are known by
-tag, role or name. A page that lacks its host's element is read as a host of its
+tag, role or name. An element so marked that holds most of a page's text, as a form
+around the whole page does, is a frame and stays. A page that lacks its host's element is read as a host of its
 own.
 
 Every page takes part in its host's wrapper and every page is extracted in whole.
@@ -29,6 +30,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,7 @@ NESTING = 200
 JOINS = 64
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
@@ -69,6 +71,12 @@ SIDE_NAMES = {
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 MAIN_KEYS = ("article", "main")
+# Elements that hold a page's text whatever their names say.
+FRAMES = {"html", "body", *MAIN_KEYS}
+# "has-sidebar" names what an element has, not what it is.
+HAVING = {"has", "with", "no", "without"}
+# Side parts that consist of articles of their own.
+LISTS = {"comment", "comments", "disqus", "replies", "related"}
 
 
 @dataclass
@@ -89,11 +97,53 @@ def element(tag: str, attributes: str) -> Element:
     found = NAMES.findall(attributes) if "=" in attributes else []
     # Numbers in an id name one page, not its kind.
     names = [re.sub(r"\d+", "0", a or b or c) if name.lower() == "id" else a or b or c for name, a, b, c in found]
-    words = {w.lower() for name in names for w in WORDS.findall(name)}
-    side = tag in SIDE_TAGS or bool(words & SIDE_NAMES)
+    side = tag in SIDE_TAGS or tag not in FRAMES and bool(said(names) & SIDE_NAMES)
     return Element(" ".join([tag, *names]), side)
 
 
+def said(names: Iterable[str]) -> set[str]:
+    """The words of an element's names that say what it is."""
+    found = [["", *(w.lower() for w in WORDS.findall(part))] for name in names for part in name.split()]
+    return {w for words in found for before, w in pairwise(words) if before not in HAVING}
+
+
+def marked(x: Element) -> bool:
+    """True if an element says that it holds the main text."""
+    return not x.side and not set(x.key.lower().split()).isdisjoint(MAIN_KEYS)
+
+
+def keep_frames(root: Element) -> None:
+    """Take the side mark from elements that hold most of the page's text.
+
+    These are forms, and whatever is around the marked article.
+    """
+    held: list[tuple[int, list[Element]]] = []
+    above: list[Element] = []
+
+    def size(x: Element) -> int:
+        total = 0
+        for part in x.parts:
+            if isinstance(part, str):
+                total += len(part.strip())
+                continue
+            if part.side:
+                above.append(part)
+            n = size(part)
+            if above and (part.key.split()[0] == "form" or marked(part)):
+                held.append((n, above[:]))
+            if part.side:
+                above.pop()
+            else:
+                total += n
+        return total
+
+    seen = size(root)
+    most, frames = max(held, key=lambda x: x[0], default=(0, []))
+    if most and most >= MAIN_SHARE * (most + seen) and not any(said(x.key.split()[1:]) & LISTS for x in frames):
+        for x in frames:
+            x.side = False
+
+
 def parsed(page: str) -> Element:
     """The page's elements. Missing end tags are supplied and stray ones ignored."""
     root = Element("")
@@ -129,6 +179,7 @@ def parsed(page: str) -> Element:
         open_.append((tag, new))
     if at < len(page):
         open_[-1][1].parts.append(page[at:])
+    keep_frames(root)
     return root
 
 
@@ -136,6 +187,7 @@ def aligned(wrapper: Element, other: Element) -> Element:
     """``wrapper`` extended so that it also describes what ``other`` does."""
     own, theirs = (next(x for x in w.parts if isinstance(x, str)) for w in (wrapper, other))
     wrapper.slot |= other.slot or own != theirs
+    wrapper.side &= other.side
     wrapper.characters += other.characters
     known = {x.key: x for x in wrapper.parts if isinstance(x, Element)}
     missing, place = set(known), 0

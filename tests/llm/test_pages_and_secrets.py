@@ -41,6 +41,23 @@ def test_odd_markup():
     assert main_text("<p>open <b", []) == "open <b"
 
 
+def test_elements_around_the_article_are_kept():
+    article = "<article><p>A long paragraph of the article itself.</p></article>"
+    plain = article.replace("article>", "div>")
+    side = "<nav>Home</nav><div class=sidebar>Side</div>"
+    pages = [
+        f'<body class="has-sidebar">{side}{plain}</body>', f'<body class="sidebar">{side}{plain}</body>',
+        f'<main class="with-nav">{side}{plain}</main>', f'<article class="social">{side}{plain}</article>',
+        f'<body><div class="navigation layout">{side}{article}</div></body>',
+        f'<body><form id="form1">{side}{article}</form></body>', f"<body><form>{side}{plain}</form></body>",
+        f'<body><svg class="icon" />{side}{article}<svg><text>Logo</text></svg></body>',
+    ]
+    for page in pages:
+        assert main_text(page, main_path(wrapper_of(parsed(page)))) == "A long paragraph of the article itself.", page
+    comments = f"<body><div><p>Short post.</p></div><section id=comments>{article}</section></body>"
+    assert main_text(comments, main_path(wrapper_of(parsed(comments)))) == "Short post."
+
+
 def test_wrapper_stays_small_when_every_page_has_its_own_names():
     page = '<body><div class="w{0}x">{0}</div><div class="text"><p>A long paragraph about {0}.</p></div></body>'
     wrapper = wrapper_of(parsed(page.format("")))
