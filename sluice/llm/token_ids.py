@@ -16,8 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 
-# Pieces remembered by one worker.
-MAX_PIECES = 1_000_000
+# Characters and ids, in bytes, of the pieces that one worker remembers.
+MAX_KNOWN_BYTES = 64_000_000
+# What a remembered piece takes besides, in bytes.
+PIECE_BYTES = 150
 
 
 def default_tokenizer() -> str:
@@ -26,13 +28,17 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes texts with one tokenizer; ``encode`` gives four bytes for each id."""
+    """Encodes texts with one tokenizer; ``encode`` gives four bytes for each id.
 
-    def __init__(self, tokenizer_json: str):
+    With ``plain``, the names of special tokens are ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = plain
         settings = json.loads(tokenizer_json)
         split = settings.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -40,6 +46,7 @@ class Encoder:
         self.line_break = self.whole("\n") if self.by_piece else b""
         self.by_piece = self.by_piece and len(self.line_break) == 4
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -47,8 +54,9 @@ class Encoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces not yet known in one text, with a line break before each."""
-        if len(self.known) + len(pieces) > MAX_PIECES:
+        if self.known_bytes > MAX_KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         new = list(pieces.difference(self.known))
         if not new:
             return
@@ -59,6 +67,7 @@ class Encoder:
         raw = ids.tobytes()
         for piece, start, end in zip(new, (starts * 4).tolist(), ends.tolist(), strict=True):
             self.known[piece] = raw[start if piece[0] == "\n" else start + 4:end]
+        self.known_bytes += len(text) + len(raw) + PIECE_BYTES * len(new)
 
     def pieces(self, text: str) -> list[str] | None:
         """The text cut before single spaces and line breaks; None if it has other white space."""
@@ -85,9 +94,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> Encoder:
+def encoder(tokenizer_json: str, plain: bool = False) -> Encoder:
     """This worker's encoder for a tokenizer, kept from task to task."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, plain)
 
 
 def read_tokenizer(path: str | None = None) -> str:
