@@ -26,6 +26,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,9 @@ BLOCK_CHARACTERS = 16_000_000
 BLOCK_DOCUMENTS = 1 << 16
 # Texts that are encoded at a time.
 BATCH_TEXTS = 256
+# Bytes of lined up pieces that one worker remembers, and what each takes besides its links and groups.
+MAX_KNOWN_BYTES = 96_000_000
+PIECE_BYTES = 300
 
 
 def bytes_of_ids(tokenizer_json: str) -> list[bytes]:
@@ -59,6 +63,28 @@ def bytes_of_ids(tokenizer_json: str) -> list[bytes]:
     return out
 
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def by_rank(tokenizer_json: str):
+    """A byte-level tokenizer as a ranked vocabulary, which encodes several times faster.
+
+    None if its ids are not numbered in the order of its merges. Runs of thousands of white
+    spaces are beyond it.
+    """
+    import tiktoken
+
+    settings = json.loads(tokenizer_json)
+    vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if any(x >= y for x, y in pairwise(merged)):
+        return None
+    special = {t["id"] for t in settings.get("added_tokens", [])}
+    ranks = {token: i for i, token in enumerate(bytes_of_ids(tokenizer_json)) if i not in special}
+    return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def bytes_of_pieces(model) -> list[bytes]:
     """The bytes of every id of a sentence-piece model."""
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
@@ -67,17 +93,24 @@ def bytes_of_pieces(model) -> list[bytes]:
 
 
 class Alignment(NamedTuple):
-    """Tokens, groups and linked id pairs of one text; a pair is ``a << 32 | b``."""
+    """Tokens of one text and how they are linked.
+
+    ``tokens`` is ``n_a << 32 | n_b``, and so sums of it hold both sums. ``links`` has
+    ``a << 32 | b`` for each link, as bytes. ``groups`` has a semicolon after each group.
+    """
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: np.ndarray
+    tokens: int
+    links: bytes
     groups: str
 
 
 class Aligner:
-    """Encodes texts with both tokenizers and lines their tokens up."""
+    """Encodes texts with both tokenizers and lines their tokens up.
+
+    Both tokenizers cut before single spaces and line breaks between words. What stands
+    between two such cuts recurs, so it is lined up once and remembered. Texts with other
+    white space are lined up whole, with the same result.
+    """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -89,31 +122,70 @@ class Aligner:
         # Every id followed by the sign that comes after it: within a side, after side A, after a group.
         self.written = [np.array([f"{i}{sign}" for i in range(len(side)) for sign in (",", last)], object)
                         for side, last in zip(self.bytes, "|;", strict=True)]
+        self.by_piece = self.a.by_piece and not any(b" " in p.lstrip(b" ") or b"\n" in p[1:] for p in self.bytes[1])
+        self.ranked = by_rank(tokenizer_json) if self.by_piece else None
+        self.known: dict[str, Alignment | None] = {}
+        self.known_bytes = 0
 
     def align(self, texts: list[str | None]) -> list[Alignment | None]:
-        """Line up each text; None for texts without tokens."""
-        spaced = [" " + t if t else None for t in texts]
-        # The letter is cut off before white space and off the ids again; without it the
-        # encoder could not take a text that begins with a space to pieces.
-        ids_a = [ids[4:] for ids in self.a.encode(["x" + t if t else None for t in spaced])]
-        ids_b = iter(self.b.encode([t for t in texts if t], num_threads=1))
-        return [self.lined_up(text, np.frombuffer(a, "<u4").astype("<i8"), np.array(next(ids_b), "<i8"))
-                if text else None for text, a in zip(spaced, ids_a, strict=True)]
-
-    def lined_up(self, text: str, a: np.ndarray, b: np.ndarray) -> Alignment | None:
+        """Line up each text, with a space before it; None for texts without tokens."""
+        # The letter before the text is a piece of its own, which is dropped.
+        cut = [self.a.pieces("x " + t) if t and self.by_piece else None for t in texts]
+        self.learn(set().union(*(parts[1:] for parts in cut if parts)))
+        out = []
+        for text, parts in zip(texts, cut, strict=True):
+            found = [self.known[p] for p in parts[1:]] if parts else [None]
+            if None in found:
+                found = self.lined_up([" " + text]) if text else [None]
+            if found[0] is None:
+                out.append(None)
+            else:
+                tokens, links, groups = zip(*found, strict=True)
+                out.append(Alignment(sum(tokens), b"".join(links), "".join(groups)))
+        return out
+
+    def learn(self, pieces: set[str]) -> None:
+        """Line up the pieces not yet known, all in one text; None for those that a tokenizer alters."""
+        if self.known_bytes > MAX_KNOWN_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
+        new = list(pieces.difference(self.known))
+        parts = [" x", *(p if p[0] == "\n" else " " + p for p in new)]
+        found = self.lined_up(parts, self.ranked)
+        if found[0] is None:
+            found = [None, *(self.lined_up(parts[:1] + [p], self.ranked)[1] for p in parts[1:])]
+        self.known.update(zip(new, found[1:], strict=True))
+        self.known_bytes += sum(PIECE_BYTES + len(x.links) + len(x.groups) for x in found[1:] if x)
+
+    def lined_up(self, parts: list[str], ranked=None) -> list[Alignment] | list[None]:
+        """Line up the text that ``parts`` make together, the first beginning with a space.
+
+        Both tokenizers must cut between the parts. None for all of them if either
+        tokenizer alters the text.
+        """
+        text = "".join(parts)
+        a = np.array(ranked.encode_ordinary(text), "<i8") if ranked else \
+            np.frombuffer(self.a.whole(text), "<u4").astype("<i8")
+        b = np.array(self.b.encode(text[1:]), "<i8")
         raw = text.encode()
         if any(b"".join(map(side.__getitem__, ids.tolist())) != raw for side, ids in zip(self.bytes, (a, b), strict=True)):
-            return None
+            return [None] * len(parts)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        at_a, at_b = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
-        shared_a, shared_b = ends_b[at_a] == ends_a, ends_a[at_b] == ends_b
         # Each end of a token closes one stretch of bytes that lies in one token of each side.
-        links = np.concatenate([a << 32 | b[at_a], a[at_b[~shared_b]] << 32 | b[~shared_b]])
+        last_b = ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        ends = np.sort(np.concatenate([ends_a, ends_b[~last_b]]))
+        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
         # Number the groups and write each group's A ids before its B ids.
-        group_a, group_b = np.cumsum(shared_a) - shared_a, np.cumsum(shared_b) - shared_b
-        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        words = np.concatenate([self.written[0][2 * a + shared_a], self.written[1][2 * b + shared_b]])
-        return Alignment(len(a), len(b), int(shared_a.sum()), links, "".join(words[order])[:-1])
+        last_a = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+        order = np.argsort(np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1]),
+                           kind="stable")
+        written = np.concatenate([self.written[0][2 * a + last_a], self.written[1][2 * b + last_b]])[order].tolist()
+        cuts = np.cumsum([0, *(len(p.encode()) for p in parts)])
+        to_a, to_b, to_link = (np.searchsorted(e, cuts, "right").tolist() for e in (ends_a, ends_b, ends))
+        raw_links = links.tobytes()
+        return [Alignment((to_a[i + 1] - to_a[i] << 32) + to_b[i + 1] - to_b[i],
+                          raw_links[8 * to_link[i]:8 * to_link[i + 1]],
+                          "".join(written[to_a[i] + to_b[i]:to_a[i + 1] + to_b[i + 1]])) for i in range(len(parts))]
 
 
 @lru_cache(maxsize=1)
@@ -193,12 +265,12 @@ def indexed(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
                     if one is None:
                         found.append((0, 0, 0, 0, ""))
                         continue
-                    pair, often = np.unique(one.links, return_counts=True)
+                    pair, often = np.unique(np.frombuffer(one.links, "<i8"), return_counts=True)
                     pairs.append(pair)
                     slots.append(np.full(len(pair), slot))
                     times.append(often)
-                    found.append((one.n_a, one.n_b, one.n_groups, len(one.links),
-                                  hashlib.sha256(one.groups.encode()).hexdigest()))
+                    found.append((one.tokens >> 32, one.tokens & 0xFFFFFFFF, one.groups.count("|"), len(one.links) // 8,
+                                  hashlib.sha256(one.groups[:-1].encode()).hexdigest()))
                 n_a, n_b, n_groups, n_links, digests = zip(*found, strict=True)
                 yield rows_of(block=[block] * len(part), doc_id=part["doc_id"],
                               slot=range(documents, documents + len(part)), n_a=n_a, n_b=n_b, n_groups=n_groups,

@@ -77,10 +77,10 @@ def test_rows_without_id_and_empty_tables(spark):
 def test_groups_of_any_text(text):
     a, b, links, groups = plain_alignment(text)
     found = aligner(read_tokenizer(), read_pieces()).align([text])[0]
-    assert (found.groups if found else "") == groups
+    assert (found.groups if found else ";") == groups + ";"
     if found:
-        assert (found.n_a, found.n_b) == (len(a), len(b))
-        assert Counter(found.links.tolist()) == Counter(x << 32 | y for x, y in links)
+        assert found.tokens == len(a) << 32 | len(b)
+        assert Counter(np.frombuffer(found.links, "<i8").tolist()) == Counter(x << 32 | y for x, y in links)
 
 
 @given(st.sets(st.integers(0, 65535)))
