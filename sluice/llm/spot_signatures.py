@@ -23,11 +23,14 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # The commonest function words of English, German, French and Spanish.
 ANCHORS = frozenset("""
@@ -43,6 +46,8 @@ al como con del el ella ellos era es esta este fue ha las lo los más no para pe
 CHAIN_WORDS = 4
 DIGITS = 8
 LIKENESS = 0.8
+# Rows whose texts a task holds at a time.
+BATCH_TEXTS = 256
 WORD = re.compile(r"\w+")
 
 
@@ -71,14 +76,6 @@ def fingerprint(text: str | None, chain_words: int = CHAIN_WORDS) -> str:
     return "".join(sorted({xxhash.xxh32_hexdigest(s) for s in signatures(text, chain_words)}))
 
 
-def length_partition(length: int, least: float = LIKENESS) -> int:
-    """The partition of sets with ``length`` signatures.
-
-    Sets of a likeness of ``least`` or more lie in the same partition or in neighbouring ones.
-    """
-    return math.floor(math.log(length) / -math.log(least)) if length else -2
-
-
 def likeness(a: str, b: str, least: float = 0.0) -> float:
     """The Jaccard similarity of two fingerprints; 0 if it is below ``least``."""
     if a == b:
@@ -102,21 +99,58 @@ def likeness(a: str, b: str, least: float = 0.0) -> float:
     return shared / (short + long - shared)
 
 
-def fingerprint_of(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
-    """:func:`fingerprint` of a text column."""
+def compared(rows: DataFrame, text: str = "text", others: Sequence[str] = (), least: float = 0.0,
+             chain_words: int = CHAIN_WORDS) -> DataFrame:
+    """Fingerprints of the column ``text`` and of the ``others``, and how alike they are.
+
+    The texts' columns give way to ``fingerprint`` and, for each other text ``x``,
+    ``x_fingerprint`` and ``near_x``, the likeness to the first. Further columns pass through.
+    """
+    rest = [c for c in rows.columns if c not in (text, *others)]
+    added = [("fingerprint", StringType()), *((f"{x}_fingerprint", StringType()) for x in others),
+             *((f"near_{x}", DoubleType()) for x in others)]
+    schema = StructType([*(rows.schema[c] for c in rest), *(StructField(name, kind) for name, kind in added)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(first, BATCH_TEXTS)
+                prints = [[fingerprint(t, chain_words) for t in part[c].to_pylist()] for c in (text, *others)]
+                near = [[likeness(a, b, least) for a, b in zip(prints[0], other, strict=True)] for other in prints[1:]]
+                new = [pa.array(values, pa.string()) for values in prints] + [pa.array(v, pa.float64()) for v in near]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in rest), *new], names=schema.names)
+
+    return rows.mapInArrow(compare, schema)
 
-    @F.pandas_udf("string")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, chain_words) for t in texts], dtype=object)
 
-    return of(text)
+def _signatures_of(prints: DataFrame) -> DataFrame:
+    """``prints`` with one row per signature and the length of the set."""
+    parts = F.regexp_extract_all("fingerprint", F.lit(f".{{{DIGITS}}}"), F.lit(0))
+    return prints.select("*", F.size(parts).alias("size"), F.explode(parts).alias("signature"))
 
 
-def likeness_of(a: Column, b: Column, least: float = 0.0) -> Column:
-    """:func:`likeness` of two columns of fingerprints."""
+def matches(queries: DataFrame, prints: DataFrame, least: float = LIKENESS) -> DataFrame:
+    """``query_id``, ``id`` and ``likeness`` of all ``prints`` that are like a query.
+
+    Both tables have ``id`` and ``fingerprint``. The index holds every signature by the
+    length partition of its set. A set that is like a query lacks few of its signatures, so
+    only the rarest ones of a query are looked up, one more than may be lacking, in the
+    query's own partition and its neighbours. Empty fingerprints match nothing, and rows
+    without an id are left out.
+    """
+    partition = F.floor(F.log(F.col("size").cast("double")) / -math.log(least) + 1e-9)
+    index = _signatures_of(prints.select("id", "fingerprint").where("id IS NOT NULL")).withColumn("partition", partition)
+    common = index.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"))
+    rarest = Window.partitionBy("query_id", "query").orderBy(F.coalesce("sets", F.lit(0)), "signature")
+    asked = queries.select(F.col("id").alias("query_id"), "fingerprint").where("query_id IS NOT NULL").distinct()
+    asked = (_signatures_of(asked).withColumnRenamed("fingerprint", "query").join(common, "signature", "left")
+             .withColumn("rank", F.row_number().over(rarest))
+             .where(F.col("rank") <= F.col("size") - F.ceil(least * F.col("size") - 1e-9) + 1)
+             .select("query_id", "query", "signature", F.explode(F.array(*(partition + d for d in (-1, 0, 1)))).alias("partition")))
 
     @F.pandas_udf("double")
-    def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y, least) for x, y in zip(left, right, strict=True)], dtype=float)
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([likeness(x, y, least) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    return of(a, b)
+    found = asked.join(index, ["signature", "partition"]).select("query_id", "query", "id", "fingerprint").distinct()
+    return found.select("query_id", "id", alike("query", "fingerprint").alias("likeness")).where("likeness > 0")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sluice.llm.spot_signatures import fingerprint, fingerprint_of, length_partition, likeness, likeness_of, signatures
+from sluice.llm.spot_signatures import compared, fingerprint, likeness, matches, signatures
 
 
 def test_signatures_follow_the_anchors():
@@ -35,8 +35,6 @@ def test_likeness_equals_plain_jaccard():
             assert likeness(a, b) == want
             for least in (0.5, 0.8):
                 assert likeness(a, b, least) == (want if want >= least else 0.0)
-                if want >= least:
-                    assert abs(length_partition(len(a) // 8, least) - length_partition(len(b) // 8, least)) <= 1
 
 
 def test_frame_around_a_text_is_hardly_noticed():
@@ -50,8 +48,25 @@ def test_frame_around_a_text_is_hardly_noticed():
 
 
 def test_columns_take_nulls_and_long_texts(spark):
-    rows = [(1, None), (2, ""), (3, "the end of it"), (3, "the end of it"), (4, "the word " * 50_000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", fingerprint_of(F.col("text")))
-    found = docs.select("doc_id", "text", "fingerprint", likeness_of(F.col("fingerprint"), F.lit("")).alias("near")).collect()
-    assert [r.fingerprint for r in found] == [fingerprint(t) for _, t in rows]
-    assert [r.near for r in found] == [1.0, 1.0, 0.0, 0.0, 0.0]
+    rows = [(1, None), (2, ""), (None, "the end of it"), (2 ** 60 + 1, "the end of it"), (4, "the word " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("empty", F.lit(""))
+    found = compared(docs.withColumn("same", F.col("text")), "text", ["empty", "same"]).collect()
+    assert [(r.doc_id, r.fingerprint) for r in found] == [(i, fingerprint(t)) for i, t in rows]
+    assert [r.near_empty for r in found] == [1.0, 1.0, 0.0, 0.0, 0.0]
+    assert {r.near_same for r in found} == {1.0} and compared(docs.limit(0)).count() == 0
+
+
+def test_matches_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(3)
+    prints = [(None, fingerprint("the end of it")), (0, fingerprint(""))]
+    for i in range(1, 60):
+        words = draw.choices(["the", "is", "of", *"abcdefghijklmn"], k=draw.randint(2, 80))
+        for copy in range(4):
+            prints.append((4 * i + copy, fingerprint(" ".join(words))))
+            words[draw.randrange(len(words))] = "changed"
+    frame = spark.createDataFrame(prints, "id long, fingerprint string")
+    for least in (0.5, 0.8):
+        want = {(i, j): plain(a, b) for i, a in prints[2::5] for j, b in prints[1:] if plain(a, b) >= least}
+        found = matches(spark.createDataFrame(prints[2::5], frame.schema), frame, least)
+        rows = [((r.query_id, r.id), r.likeness) for r in found.collect()]
+        assert len(rows) == len(want) and dict(rows) == want
