@@ -26,14 +26,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.corpus import ascii_lower, read_table, text_of
 from sluice.session import job_folder
-from sluice.streaming.state import state_rows
-
-# Keep the state on disk, and let the many small stores take only the space they fill.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+from sluice.streaming.state import disk_state, state_rows
+
 # Copies of one text that are compared with it in one task.
 COPIES_PER_TASK = 500
 
@@ -48,18 +42,12 @@ def remember(spark: SparkSession, feed: str, schema, state: str) -> DataFrame:
 
     One row per digest: ``digest``, ``group_size``, ``keep_id``, ``keep_file``.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        seen = (spark.readStream.schema(schema).parquet(feed).groupBy("digest")
-                .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "file")).alias("keep")))
+    seen = (spark.readStream.schema(schema).parquet(feed).groupBy("digest")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "file")).alias("keep")))
+    with disk_state(spark):
         query = (seen.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    query.awaitTermination()
     held = state_rows(spark, state)
     size, keep = (F.col("value")[f.name] for f in held.schema["value"].dataType.fields)
     return held.select(F.col("key.digest").alias("digest"), size.alias("group_size"),
