@@ -14,6 +14,8 @@ partial aggregation, so a hot item or currency is reduced before any shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,13 +136,14 @@ def windowed_gmv_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return gmv_windows(price_orders(in_time, read_table(spark, folder, "currency_rates")))
 
 
-def split_late(orders: DataFrame, window_seconds: int = 10,
-               delay_seconds: int = 0) -> tuple[DataFrame, DataFrame]:
+def split_late(orders: DataFrame, window_seconds: int = 10, delay_seconds: int = 0,
+               seen: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Orders whose window was open when they came, and all others, to be kept aside.
 
-    An order without an event time belongs to no window and so to the others.
+    An order without an event time belongs to no window and so to the others. ``seen`` is
+    the greatest event time of messages that came before these.
     """
-    marked = with_watermark(orders, delay_seconds)
+    marked = with_watermark(orders, delay_seconds, seen=seen)
     size = window_seconds * 1_000_000
     end = (micros_bucket(F.unix_micros("order_time"), size) + 1) * size
     is_open = F.coalesce(end > F.coalesce(F.unix_micros("watermark"), end - 1), F.lit(False))
@@ -386,11 +389,12 @@ def unmatched_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
 # Message-level reports over the raw stream
 # ---------------------------------------------------------------------------
 
-def with_watermark(orders: DataFrame, delay_seconds: int, bucket_seconds: int = 60) -> DataFrame:
+def with_watermark(orders: DataFrame, delay_seconds: int, bucket_seconds: int = 60,
+                   seen: datetime | None = None) -> DataFrame:
     """Add ``watermark``, the event-time watermark just before each message.
 
     It is the greatest event time among the messages that arrived before, minus
-    ``delay_seconds``; null at first. A running maximum over the whole stream is
+    ``delay_seconds``; null at first, or ``seen`` where messages came before these. A running maximum over the whole stream is
     computed in two levels so that no single task holds the stream: within each
     arrival bucket, and across buckets from a table of one row per bucket, which
     grows with the span of time and not with the number of messages.
@@ -407,7 +411,7 @@ def with_watermark(orders: DataFrame, delay_seconds: int, bucket_seconds: int =
         F.col("_ab").alias("_cb"), F.max("_bucket_max").over(earlier).alias("_carry")
     )
     joined = staged.join(carry, staged["_ab"] == carry["_cb"], "left")
-    high = F.greatest(F.col("_in_bucket"), F.col("_carry"))
+    high = F.greatest(F.col("_in_bucket"), F.col("_carry"), F.lit(seen).cast("timestamp"))
     return joined.withColumn(
         "watermark", high - F.make_dt_interval(secs=F.lit(delay_seconds))
     ).drop("_ab", "_in_bucket", "_cb", "_carry")

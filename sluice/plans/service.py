@@ -67,13 +67,15 @@ def approx_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct active drivers per hour and city (HyperLogLog).
 
     A fixed-size sketch per group replaces the exact distinct set, so memory
-    per group stays bounded however many drivers a city has.
+    per group stays bounded however many drivers a city has. The sketch passes over
+    empty text, so every id gets a character in front and an empty id counts too.
     """
     use_utc(spark)
     uploads = location_uploads(read_table(spark, folder, "service_log"))
     return uploads.groupBy(
         F.date_trunc("hour", "dt").alias("hour"), city_code().alias("city_code")
-    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(driver_id(), 14)).cast("double").alias("approx_drivers"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), driver_id()), 14))
+          .cast("double").alias("approx_drivers"))
 
 
 def city_service_errors_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,7 @@ from sluice.sinks.files import write_batch_partitioned
 from sluice.sources.tables import read_table
 from sluice.streaming.keyed_store import COMPACT_EVERY, read_store, write_changes
 from sluice.streaming.replay import replay
-from sluice.streaming.state import state_rows
-from sluice.streaming.stateful import read_dedup, start_order_dedup
+from sluice.streaming.state import disk_state, state_rows
 
 GMV_KEYS = ["window_end", "item", "currency_time", "rate", "gdp"]
 # One batch's share of the windows, as stored.
@@ -70,7 +69,7 @@ def start_windowed_gmv(orders: DataFrame, rates: Callable[[], DataFrame], store:
             days = [r.day for r in touched.select("day").distinct().collect()]
             shares = _gmv_shares(spark, store).where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
             same = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in GMV_KEYS]
-            publish(_gmv_totals(shares.alias("s").join(touched.alias("t"), same, "left_semi")))
+            publish(gmv_totals(shares.alias("s").join(touched.alias("t"), same, "left_semi")))
 
     return _run(orders.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -79,7 +78,7 @@ def _gmv_shares(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(f"{GMV_SHARES}, batch BIGINT").parquet(store)
 
 
-def _gmv_totals(shares: DataFrame) -> DataFrame:
+def gmv_totals(shares: DataFrame) -> DataFrame:
     totals = shares.groupBy(*GMV_KEYS).agg(F.sum("order_cnt").alias("order_cnt"), F.sum("kg").alias("kg"))
     return totals.select(
         ts_text(F.col("window_end")).alias("log_ts"), "item", "order_cnt", "currency_time",
@@ -89,7 +88,7 @@ def _gmv_totals(shares: DataFrame) -> DataFrame:
 
 def read_windowed_gmv(spark: SparkSession, store: str) -> DataFrame:
     """The windowed GMV held by the store of :func:`start_windowed_gmv`."""
-    return _gmv_totals(_gmv_shares(spark, store))
+    return gmv_totals(_gmv_shares(spark, store))
 
 
 # ---------------------------------------------------------------------------
@@ -257,6 +256,21 @@ def gmv_retract_changelog(spark: SparkSession, folder: str, step_seconds: int =
     return out.select("item", "step_end", "r.op", "r.order_cnt", "r.gmv")
 
 
+def start_first_messages(orders: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Remember the message with the smallest offset of each order id; writes no output."""
+    rest = F.struct(*(c for c in orders.columns if c != "order_id"))
+    first = orders.groupBy("order_id").agg(F.min_by(rest, "msg_offset"))
+    with disk_state(orders.sparkSession):
+        return _run(first.writeStream.outputMode("update").format("noop"), checkpoint)
+
+
+def first_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The first message of each order id, from the saved state of :func:`start_first_messages`."""
+    held = state_rows(spark, checkpoint)
+    message = held.schema["value"].dataType.fields[0].name
+    return held.select("key.order_id", f"value.{message}.*")
+
+
 def order_dedup_stream_state(spark: SparkSession, folder: str,
                              slice_seconds: int = 10 * 86400) -> DataFrame:
     """Producer retries dropped by a stream that remembers every order id.
@@ -266,11 +280,9 @@ def order_dedup_stream_state(spark: SparkSession, folder: str,
     does not alter the result.
     """
     use_utc(spark)
-    root = job_folder(spark, "first-messages")
-    store = os.path.join(root, "orders")
-    _replay_orders(spark, folder, slice_seconds, lambda orders: start_order_dedup(
-        orders, store, os.path.join(root, "_checkpoint")))
-    return read_dedup(spark, store).select(
+    checkpoint = job_folder(spark, "first-messages")
+    _replay_orders(spark, folder, slice_seconds, lambda orders: start_first_messages(orders, checkpoint))
+    return first_messages(spark, checkpoint).select(
         "order_id", "msg_offset", "msg_partition", "ingest_time", "item", "currency", "amount",
         "order_time")
 
@@ -282,7 +294,8 @@ def start_order_memory(orders: DataFrame, checkpoint: str) -> StreamingQuery:
     """
     seen = orders.groupBy("order_id", "msg_partition").agg(
         F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
-    return _run(seen.writeStream.outputMode("update").format("noop"), checkpoint)
+    with disk_state(orders.sparkSession):
+        return _run(seen.writeStream.outputMode("update").format("noop"), checkpoint)
 
 
 def order_memory(spark: SparkSession, checkpoint: str) -> DataFrame:

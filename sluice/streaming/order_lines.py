@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from sluice.operators.aggregates import current_rows
 from sluice.session import job_folder
 from sluice.sources.tables import read_table
 from sluice.streaming.replay import replay_together
@@ -91,7 +92,8 @@ class JoinedLines(StatefulProcessor):
 def start_latest_with_lines(states: DataFrame, lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Append to ``out`` how the join of every order's latest state with its lines changes.
 
-    Rows marked -D are withdrawn and rows marked +I added; :func:`current_rows` gives what is left.
+    Rows marked -D are withdrawn and rows marked +I added; :func:`~sluice.operators.aggregates.current_rows` gives
+    what is left.
     """
     both = states.select(
         "order_no", F.lit(False).alias("is_line"), "msg_offset", "order_state", "create_time", "update_time",
@@ -104,13 +106,6 @@ def start_latest_with_lines(states: DataFrame, lines: DataFrame, out: str, check
                 .trigger(availableNow=True).start())
 
 
-def current_rows(changes: DataFrame) -> DataFrame:
-    """The rows that a log of +I and -D rows leaves, in whatever order it is read."""
-    columns = [c for c in changes.columns if c != "op"]
-    left = F.sum(F.when(F.col("op") == "+I", 1).otherwise(-1))
-    return changes.groupBy(*columns).agg(left.alias("times")).where("times > 0").select(columns)
-
-
 def _replayed(spark: SparkSession, folder: str, schema: str, slices: int, start) -> DataFrame:
     root = job_folder(spark, "order-lines")
     topics = [(read_table(spark, folder, name), "msg_offset", slices) for name in ("order_states", "order_details")]
