@@ -48,7 +48,7 @@ SHARD_CHARACTERS = 16_000_000
 SLOT = np.dtype([("mark", "<u4"), ("offset", "<i8"), ("count", "<i8")])
 
 
-def key_bytes(doc_id: int | None, repeat: int) -> bytes:
+def key_bytes(doc_id: int | str | None, repeat: int) -> bytes:
     return f"{'' if doc_id is None else doc_id}#{repeat}".encode()
 
 
@@ -148,18 +148,20 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, shards: int, end: in
         for batch in batches:
             for doc_id, part, data in zip(batch["doc_id"], batch["shard"], encoder(tokenizer).encode(batch["text"]),
                                           strict=True):
-                shard, doc_id = int(part), None if pd.isna(doc_id) else int(doc_id)
+                shard = int(part)
                 found.append((shard, doc_id, seen[doc_id]))
                 seen[doc_id] += 1
                 ids.append(data + last)
         if found:
             width = 2 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
             write_shard(f"{folder}/{shard:06d}", [key_bytes(d, r) for _, d, r in found], ids, width)
-            yield pd.DataFrame(found, columns=["shard", "doc_id", "repeat"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(found, columns=["shard", "doc_id", "repeat"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    return (ordered.withColumn("shard", F.spark_partition_id())
-            .mapInPandas(write, "shard int, doc_id long, repeat int").checkpoint())
+    # Ids travel as text: pandas would round large ones next to a null.
+    keys = (ordered.select(F.col("doc_id").cast("string"), "text", F.spark_partition_id().alias("shard"))
+            .mapInPandas(write, "shard int, doc_id string, repeat int"))
+    return keys.withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint()
 
 
 def read_ids(keys: DataFrame, folder: str) -> DataFrame:
@@ -169,13 +171,13 @@ def read_ids(keys: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             rows = []
             for shard, doc_id, repeat in batch.itertuples(index=False):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
                 offset, ids = open_shard(f"{folder}/{int(shard):06d}").find(doc_id, int(repeat))
                 rows.append((shard, doc_id, offset, len(ids), zlib.crc32(ids.tobytes())))
-            out = pd.DataFrame(rows, columns=["shard", "doc_id", "offset", "n_tokens", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["shard", "doc_id", "offset", "n_tokens", "ids_crc32"])
 
-    return keys.mapInPandas(read, "shard int, doc_id long, offset long, n_tokens long, ids_crc32 long")
+    found = keys.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        read, "shard int, doc_id string, offset long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def stored_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ SEPARATOR = 1
 GROUP_PIECES = 8192
 SEED = 29
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+# Ids travel as text: pandas would round large ones next to a null.
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -73,10 +74,9 @@ def pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS,
                 ids += end
                 rows += [(doc_id, at // 4, len(part := ids[at:at + 4 * tokens]) // 4, zlib.crc32(part), len(ids) // 4)
                          for at in range(0, len(ids), 4 * tokens)]
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
 
 
 def packed(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS,
@@ -93,10 +93,11 @@ def packed(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS,
         number = np.concatenate([np.arange(full), np.array(bins, "int64") + full]).astype("int64")
         group["sequence_id"] = (group["part"].to_numpy("int64") << 32) + number
         group["offset"] = np.concatenate([np.zeros(full), offsets]).astype("int64")
-        return group.drop(columns=["draw", "part"]).astype({"doc_id": "Int64"})
+        return group.drop(columns=["draw", "part"])
 
     return (cut.withColumn("part", F.pmod("draw", F.lit(groups))).groupBy("part")
-            .applyInPandas(pack, PIECES + ", sequence_id long, offset long"))
+            .applyInPandas(pack, PIECES + ", sequence_id long, offset long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

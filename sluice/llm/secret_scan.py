@@ -157,7 +157,8 @@ def as_text(spans: Iterable[tuple[int, int, int]]) -> str:
 
 
 SPAN = "start int, kind int, end int"
-FOUND = (f"doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, base array<struct<{SPAN}>>, "
+# Ids travel as text: pandas would round large ones next to a null.
+FOUND = (f"doc_id string, n_assign long, n_access long, n_hex long, base_sha256 string, base array<struct<{SPAN}>>, "
          "tokens array<array<struct<start int, kind int, end int, class int, bin int, key long>>>")
 
 
@@ -186,14 +187,15 @@ def scanned(docs: DataFrame) -> DataFrame:
                 digest = hashlib.sha256(as_text(base).encode()).hexdigest()
                 rows.append((doc_id, *(kinds.count(k) for k in range(3)), digest, base, tokens))
             columns = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "base", "tokens"]
-            out = pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            out = pd.DataFrame(rows, columns=columns)
             named = lambda names, xs: [dict(zip(names, x, strict=True)) for x in xs]
             out["base"] = [named(("start", "kind", "end"), xs) for xs in out["base"]]
             out["tokens"] = [[named(("start", "kind", "end", "class", "bin", "key"), x) for x in xs]
                              for xs in out["tokens"]]
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(scan, FOUND)
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(scan, FOUND)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def length_cuts(counts: dict[int, dict[int, int]], false_share: float = FALSE_SHARE) -> dict[int, int]:
