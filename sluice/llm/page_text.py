@@ -30,7 +30,6 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +72,14 @@ SIDE_NAMES = {
 MAIN_KEYS = ("article", "main")
 # Elements that hold a page's text whatever their names say.
 FRAMES = {"html", "body", *MAIN_KEYS}
-# "has-sidebar" names what an element has, not what it is.
-HAVING = {"has", "with", "no", "without"}
+# Words that may stand beside those in a side element's name. A name with any other word, such
+# as "share-price" or "has-sidebar", says something else.
+PLACES = {
+    "area", "bar", "block", "bottom", "box", "btn", "button", "buttons", "container", "content", "fixed", "global",
+    "group", "header", "icon", "icons", "inner", "item", "items", "left", "link", "links", "list", "mobile", "outer",
+    "overlay", "page", "panel", "posts", "primary", "right", "row", "secondary", "section", "site", "slot", "sticky",
+    "teaser", "thread", "top", "unit", "wrap", "wrapper",
+}
 # Side parts that consist of articles of their own.
 LISTS = {"comment", "comments", "disqus", "replies", "related"}
 
@@ -97,14 +102,18 @@ def element(tag: str, attributes: str) -> Element:
     found = NAMES.findall(attributes) if "=" in attributes else []
     # Numbers in an id name one page, not its kind.
     names = [re.sub(r"\d+", "0", a or b or c) if name.lower() == "id" else a or b or c for name, a, b, c in found]
-    side = tag in SIDE_TAGS or tag not in FRAMES and bool(said(names) & SIDE_NAMES)
+    side = tag in SIDE_TAGS or tag not in FRAMES and names_side(names)
     return Element(" ".join([tag, *names]), side)
 
 
-def said(names: Iterable[str]) -> set[str]:
-    """The words of an element's names that say what it is."""
-    found = [["", *(w.lower() for w in WORDS.findall(part))] for name in names for part in name.split()]
-    return {w for words in found for before, w in pairwise(words) if before not in HAVING}
+def said(names: Iterable[str]) -> list[set[str]]:
+    """The words of each of an element's names."""
+    return [{w.lower() for w in WORDS.findall(part) if not w.isdigit()} for name in names for part in name.split()]
+
+
+def names_side(names: Iterable[str]) -> bool:
+    """True if one of the names says that the element is no main text, and nothing else."""
+    return any(words & SIDE_NAMES and words <= SIDE_NAMES | PLACES for words in said(names))
 
 
 def marked(x: Element) -> bool:
@@ -139,7 +148,7 @@ def keep_frames(root: Element) -> None:
 
     seen = size(root)
     most, frames = max(held, key=lambda x: x[0], default=(0, []))
-    if most and most >= MAIN_SHARE * (most + seen) and not any(said(x.key.split()[1:]) & LISTS for x in frames):
+    if most and most >= MAIN_SHARE * (most + seen) and not any(words & LISTS for x in frames for words in said(x.key.split()[1:])):
         for x in frames:
             x.side = False
 

@@ -58,6 +58,13 @@ def test_elements_around_the_article_are_kept():
     assert main_text(comments, main_path(wrapper_of(parsed(comments)))) == "Short post."
 
 
+def test_names_that_say_something_else_stay_in_the_article():
+    page = ('<article><h2 id="form-of-government">Government</h2><p>It costs <span class="share-price">12.40</span> now.</p>'
+            '<section id="search-algorithms"><p>Sorted lists.</p></section><div class="share-buttons">Tweet</div>'
+            '<div class="adBanner top">Buy</div><div id="comments-3">First!</div></article>')
+    assert main_text(page, main_path(wrapper_of(parsed(page)))) == "Government\nIt costs 12.40 now.\nSorted lists."
+
+
 def test_wrapper_stays_small_when_every_page_has_its_own_names():
     page = '<body><div class="w{0}x">{0}</div><div class="text"><p>A long paragraph about {0}.</p></div></body>'
     wrapper = wrapper_of(parsed(page.format("")))
