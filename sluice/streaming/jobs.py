@@ -346,53 +346,66 @@ def start_order_archive(orders: DataFrame, url: str, table: str, checkpoint: str
 
 
 def start_windowed_order_counts(orders: DataFrame, out: str, checkpoint: str,
-                                late_delay: str = "0 seconds",
+                                late_delay: str | None = None,
                                 available_now: bool = True) -> StreamingQuery:
-    """Append each closed 10 s window's count and kilograms as a JSON message.
+    """Publish each 10 s window's order count and kilograms as JSON messages.
 
-    Append mode emits a window once the watermark passes its end; the file
-    sink's commit log keeps a replayed batch from writing twice.
+    Every order counts, however late: a window's message is sent again with its new totals
+    whenever orders for it arrive, and the message of the newest batch holds. With a
+    ``late_delay`` each window is sent once, after the watermark has passed its end, and
+    orders that come later are dropped.
     """
+    orders = orders.where(F.col("order_time").isNotNull())
+    if late_delay:
+        orders = orders.withWatermark("order_time", late_delay)
     counts = (
-        orders.where(F.col("order_time").isNotNull())
-        .withWatermark("order_time", late_delay)
-        .groupBy(F.window("order_time", "10 seconds").alias("w"), "item")
+        orders.groupBy(F.window("order_time", "10 seconds").alias("w"), "item")
         .agg(F.count(F.lit(1)).alias("order_cnt"),
              F.sum(kilograms(F.col("amount"))).cast("bigint").alias("total_quality"))
         .select(F.col("item").alias("key"),
                 F.to_json(F.struct(F.col("w.end").alias("window_end"), "item", "order_cnt",
                                    "total_quality"), {"ignoreNullFields": "false"}).alias("value"))
     )
-    writer = counts.writeStream.outputMode("append").format("json").option("path", out)
-    return _run(writer, checkpoint, available_now)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").json(os.path.join(out, f"batch={batch_id}"))
+
+    with disk_state(orders.sparkSession):
+        writer = counts.writeStream.outputMode("append" if late_delay else "update").foreachBatch(publish)
+        return _run(writer, checkpoint, available_now)
 
 
 def start_page_views_per_minute(lines: DataFrame, url: str, table: str, checkpoint: str,
-                                late_delay: str = "5 seconds", driver: str | None = None,
+                                late_delay: str | None = None, driver: str | None = None,
                                 available_now: bool = True) -> StreamingQuery:
-    """Views per item per minute from epoch-millisecond client times, appended to a table.
+    """Views per item per minute from epoch-millisecond client times, kept in a database table.
 
-    The event time is computed from the message (milliseconds dropped) and
-    the watermark is set on that computed column.
+    The event time is computed from the message (milliseconds dropped). Every line counts,
+    however late, and corrects its minute's row. With a ``late_delay`` each minute is appended
+    once, after the watermark on the computed time has passed its end, and lines that come
+    later are dropped.
     """
     from sluice.functions.scalars import epoch_ms_to_seconds_ts
     from sluice.sinks import jdbc
 
+    lines = lines.where(F.col("ts_ms").isNotNull()).withColumn("t", epoch_ms_to_seconds_ts(F.col("ts_ms")))
+    if late_delay:
+        lines = lines.withWatermark("t", late_delay)
     views = (
-        lines.where(F.col("ts_ms").isNotNull())
-        .withColumn("t", epoch_ms_to_seconds_ts(F.col("ts_ms")))
-        .withWatermark("t", late_delay)
-        .groupBy(F.window("t", "1 minute").alias("w"), "item_code")
+        lines.groupBy(F.window("t", "1 minute").alias("w"), "item_code")
         .agg(F.count(F.lit(1)).alias("pv"))
         .select("item_code", F.date_format("w.start", "yyyy-MM-dd HH:mm").alias("dt"),
                 F.date_format("w.end", "yyyy-MM-dd HH:mm").alias("dd"), "pv")
     )
+    driver = driver or jdbc.DERBY_DRIVER
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        jdbc.append_batch(batch, batch_id, url, table, driver or jdbc.DERBY_DRIVER)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        jdbc.append_batch(batch, batch_id, url, table, driver)
 
-    writer = views.writeStream.outputMode("append").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    sink = append if late_delay else jdbc.upsert_sink(url, table, ["item_code", "dt"], views.columns, driver)
+    with disk_state(lines.sparkSession):
+        return _run(views.writeStream.outputMode("append" if late_delay else "update").foreachBatch(sink),
+                    checkpoint, available_now)
 
 
 def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpoint: str,

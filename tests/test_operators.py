@@ -135,3 +135,16 @@ def test_keyed_store_snapshots_do_not_change_reads(spark, scratch):
         got = read_store(spark, snap, ["k"], before_batch=before)
         rows = lambda df: sorted((r.k, r.v) for r in df.collect()) if df is not None else None
         assert rows(got) == rows(want), before
+
+
+def test_jdbc_keys_are_told_apart_at_any_length(spark):
+    from sluice.plans.connectors import derby_url
+    from sluice.sinks import jdbc
+
+    url, schema = derby_url("long_keys"), "a string, b string, v int"
+    long = "x" * 5000
+    keys = [(long + "1", "y"), (long + "2", "y"), (None, "y"), ("", "y"), ("-", "y"), ("1", "2:y"), ("1:2", "y")]
+    for v in (1, 2):
+        jdbc.upsert(spark.createDataFrame([(*k, v) for k in keys], schema), url, "LONG_KEYS", ["a", "b"], ["a", "b", "v"])
+    rows = jdbc.read_table(spark, url, "LONG_KEYS").collect()
+    assert {tuple(r) for r in rows} == {(*k, 2) for k in keys} and len(rows) == len(keys)

@@ -100,43 +100,43 @@ def test_archive_stream_stores_every_message_once(spark, odd, scratch):
     assert_same_rows(got.collect(), orders_df.collect())
 
 
-def test_closed_windows_as_json_messages(spark, odd, scratch):
+def test_window_counts_as_json_messages(spark, odd, scratch):
     topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
-    write_slices_in_order(read_table(spark, odd, "order_stream"), "ingest_time", 4 * 86400, topic)
-    jobs.start_windowed_order_counts(slice_stream(spark, topic, SCHEMAS["order_stream"]), out,
-                                     os.path.join(scratch, "ckpt")).awaitTermination()
-    msgs = spark.read.schema("key string, value string").json(out)
-    decoded = msgs.select(F.from_json("value", "window_end timestamp, item string, "
-                                               "order_cnt bigint, total_quality bigint").alias("r"))
-    batch = {(r.window_end, r.item): (r.order_cnt, r.total_quality)
-             for r in orders.windowed_order_counts(spark, odd).collect()}
-    got = decoded.select("r.*").collect()
-    assert got
-    for r in got:
-        # A closed window is emitted once; its count can only miss rows dropped as late.
-        cnt, _ = batch[(r.window_end, r.item)]
-        assert r.order_cnt <= cnt
-
-
-def test_page_views_stream_appends_to_database(spark, odd, scratch):
+    def newest():
+        jobs.start_windowed_order_counts(slice_stream(spark, topic, SCHEMAS["order_stream"]), out,
+                                         os.path.join(scratch, "ckpt")).awaitTermination()
+        msgs = spark.read.schema("key string, value string, batch int").json(out)
+        decoded = msgs.select("batch", F.from_json("value", "window_end timestamp, item string, "
+                                                            "order_cnt bigint, total_quality bigint").alias("r"))
+        return decoded.groupBy("r.window_end", "r.item").agg(F.max_by("r", "batch").alias("r")).select("r.*")
+
+    messages = read_table(spark, odd, "order_stream")
+    write_slices_in_order(messages, "ingest_time", 12 * 86400, topic)
+    assert_same_rows(newest().collect(), orders.windowed_order_counts(spark, odd).collect())
+    # Orders for the oldest windows arrive once more and correct them.
+    late = messages.where("order_time IS NOT NULL").orderBy("ingest_time").limit(5)
+    late.write.parquet(os.path.join(topic, "late"))
+    assert newest().agg(F.sum("order_cnt")).first()[0] == messages.where("order_time IS NOT NULL").count() + 5
+
+
+def test_page_views_stream_keeps_a_database_table(spark, odd, scratch):
     from sluice.plans import tracking
     from sluice.plans.connectors import derby_url
     from sluice.sinks import jdbc
 
-    lines = read_table(spark, odd, "tracking_log")
     topic = os.path.join(scratch, "topic")
-    write_slices_in_order(lines.where("ts_ms IS NOT NULL"), F.timestamp_millis("ts_ms"),
-                          5 * 86400, topic)
-    url = derby_url("page_views_test")
-    jobs.start_page_views_per_minute(slice_stream(spark, topic, SCHEMAS["tracking_log"]), url,
-                                     "PAGE_VIEWS", os.path.join(scratch, "ckpt"),
-                                     late_delay="3650 days").awaitTermination()
-    got = jdbc.read_table(spark, url, "PAGE_VIEWS")
-    # With a delay longer than the data, windows close only at the end of input;
-    # what was emitted must agree with the batch job.
-    batch = {(r.item_code, r.dt): r.pv for r in tracking.page_views_per_minute(spark, odd).collect()}
-    for r in got.collect():
-        assert batch[(r.item_code, r.dt)] == r.pv
+    write_slices_in_order(read_table(spark, odd, "tracking_log"), F.timestamp_millis(F.coalesce("ts_ms", F.lit(1772323200000))),
+                          12 * 86400, topic)
+    for name, delay in (("EVERY_LINE", None), ("CLOSED_MINUTES", "60 seconds")):
+        url = derby_url(f"page_views_{name}")
+        jobs.start_page_views_per_minute(slice_stream(spark, topic, SCHEMAS["tracking_log"]), url, name,
+                                         os.path.join(scratch, name), late_delay=delay).awaitTermination()
+        got = jdbc.read_table(spark, url, name).select("item_code", "dt", "dd", "pv").collect()
+        want = tracking.page_views_per_minute(spark, odd).select("item_code", "dt", "dd", "pv").collect()
+        if delay is None:
+            assert_same_rows(got, want)
+        else:
+            assert len(got) == len({(r.item_code, r.dt) for r in got}) and 0 < sum(r.pv for r in got) < sum(r.pv for r in want)
 
 
 def test_active_drivers_stream_equals_batch(spark, odd, scratch):
