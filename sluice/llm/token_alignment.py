@@ -22,11 +22,9 @@ id, and rows without one, are documents of their own. An empty table gives no ro
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.corpus import read_table
-from sluice.llm.token_ids import encoder, read_tokenizer
+from sluice.llm.token_ids import bytes_of_ids, encoder, read_tokenizer
 
 BLOCK_CHARACTERS = 16_000_000
 BLOCK_DOCUMENTS = 1 << 16
@@ -47,44 +45,6 @@ MAX_KNOWN_BYTES = 96_000_000
 PIECE_BYTES = 300
 
 
-def bytes_of_ids(tokenizer_json: str) -> list[bytes]:
-    """The bytes of every id of a byte-level tokenizer.
-
-    Its vocabulary writes printable bytes as themselves and the others, in order, as the
-    characters from U+0100 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    byte = {chr(b): b for b in printable} | {
-        chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in printable)}
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-    out = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        out[number] = bytes(byte[c] for c in token)
-    return out
-
-
-# How a byte-level tokenizer splits a text before it merges bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def by_rank(tokenizer_json: str):
-    """A byte-level tokenizer as a ranked vocabulary, which encodes several times faster.
-
-    None if its ids are not numbered in the order of its merges. Runs of thousands of white
-    spaces are beyond it.
-    """
-    import tiktoken
-
-    settings = json.loads(tokenizer_json)
-    vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
-    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-    if any(x >= y for x, y in pairwise(merged)):
-        return None
-    special = {t["id"] for t in settings.get("added_tokens", [])}
-    ranks = {token: i for i, token in enumerate(bytes_of_ids(tokenizer_json)) if i not in special}
-    return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def bytes_of_pieces(model) -> list[bytes]:
     """The bytes of every id of a sentence-piece model."""
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
@@ -123,7 +83,7 @@ class Aligner:
         self.written = [np.array([f"{i}{sign}" for i in range(len(side)) for sign in (",", last)], object)
                         for side, last in zip(self.bytes, "|;", strict=True)]
         self.by_piece = self.a.by_piece and not any(b" " in p.lstrip(b" ") or b"\n" in p[1:] for p in self.bytes[1])
-        self.ranked = by_rank(tokenizer_json) if self.by_piece else None
+        self.ranked = self.a.ranked
         self.known: dict[str, Alignment | None] = {}
         self.known_bytes = 0
 

@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -27,6 +28,44 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def bytes_of_ids(tokenizer_json: str) -> list[bytes]:
+    """The bytes of every id of a byte-level tokenizer.
+
+    Its vocabulary writes printable bytes as themselves and the others, in order, as the
+    characters from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    byte = {chr(b): b for b in printable} | {
+        chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in printable)}
+    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    out = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        out[number] = bytes(byte[c] for c in token)
+    return out
+
+
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def by_rank(tokenizer_json: str):
+    """A byte-level tokenizer as a ranked vocabulary, which encodes several times faster.
+
+    None if its ids are not numbered in the order of its merges. Runs of thousands of white
+    spaces are beyond it.
+    """
+    import tiktoken
+
+    settings = json.loads(tokenizer_json)
+    vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if any(x >= y for x, y in pairwise(merged)):
+        return None
+    special = {t["id"] for t in settings.get("added_tokens", [])}
+    ranks = {token: i for i, token in enumerate(bytes_of_ids(tokenizer_json)) if i not in special}
+    return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Encodes texts with one tokenizer; ``encode`` gives four bytes for each id.
 
@@ -45,6 +84,8 @@ class Encoder:
                          and not split.get("add_prefix_space") and not settings.get("normalizer"))
         self.line_break = self.whole("\n") if self.by_piece else b""
         self.by_piece = self.by_piece and len(self.line_break) == 4
+        self.ranked = by_rank(tokenizer_json) if self.by_piece else None
+        self.special = [] if plain else [t["content"] for t in settings.get("added_tokens", [])]
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
 
@@ -61,7 +102,10 @@ class Encoder:
         if not new:
             return
         text = "".join(p if p[0] == "\n" else "\n " + p for p in new)
-        ids = np.frombuffer(self.whole(text), "<u4")
+        if self.ranked and not any(s in text for s in self.special):
+            ids = np.array(self.ranked.encode_ordinary(text), "<u4")
+        else:
+            ids = np.frombuffer(self.whole(text), "<u4")
         starts = np.flatnonzero(ids == np.frombuffer(self.line_break, "<u4")[0])
         ends = np.append(starts[1:], len(ids)) * 4
         raw = ids.tobytes()
