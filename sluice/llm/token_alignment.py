@@ -41,7 +41,7 @@ BLOCK_DOCUMENTS = 1 << 16
 # Texts that are encoded at a time.
 BATCH_TEXTS = 256
 # Bytes of lined up pieces that one worker remembers, and what each takes besides its links and groups.
-MAX_KNOWN_BYTES = 96_000_000
+MAX_KNOWN_BYTES = 160_000_000
 PIECE_BYTES = 300
 
 
