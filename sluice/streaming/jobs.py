@@ -408,40 +408,27 @@ def start_page_views_per_minute(lines: DataFrame, url: str, table: str, checkpoi
                     checkpoint, available_now)
 
 
-def start_active_drivers(log: DataFrame, drivers: DataFrame, store: str, checkpoint: str,
+def start_active_drivers(log: DataFrame, drivers: DataFrame, out: str, checkpoint: str,
                          late_delay: str = "60 seconds",
                          available_now: bool = True) -> StreamingQuery:
-    """Distinct active drivers per 30 s window, city and vehicle level, as a stream.
+    """Distinct active drivers per 30 s window, city and vehicle level, appended as windows close.
 
-    Streams reject ``COUNT(DISTINCT)``; each group keeps the set of its driver
-    ids (bounded by the drivers active in 30 s) and the count is its size.
-    Results are upserted per group, so a group updated by late rows within
-    the watermark is corrected.
+    Two steps with state follow each other: the first lets each driver through once per window and
+    group, the second counts. Both forget a window once the watermark has passed it, and no
+    group ever holds its drivers in one place. Rows behind the watermark are dropped.
     """
     from sluice.plans.service import city_code, driver_id, location_uploads, with_driver
 
     uploads = location_uploads(log).withWatermark("dt", late_delay).select(
         "dt", driver_id().alias("driver_id"), city_code().alias("city_code"), "req_body")
-    joined = with_driver(uploads, drivers, ["vehicle_level"])
-    grouped = joined.groupBy(
-        F.window("dt", "30 seconds").end.alias("index_time"), "city_code", "vehicle_level"
-    ).agg(F.size(F.collect_set("driver_id")).alias("n"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("index_time", "city_code", "vehicle_level",
-                            F.col("n").cast("string").alias("index_value"),
-                            F.lit(True).alias("live"),
-                            F.struct(F.lit(batch_id).cast("long").alias("batch")).alias("seq"))
-        write_changes(rows, store, batch_id, ["index_time", "city_code", "vehicle_level"],
-                      COMPACT_EVERY)
-
-    writer = grouped.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
-
-
-def read_active_drivers(spark: SparkSession, store: str) -> DataFrame:
-    """The active-driver counts held by the store of :func:`start_active_drivers`."""
-    return read_store(spark, store, ["index_time", "city_code", "vehicle_level"]).drop("seq")
+    group = ["w", "city_code", "vehicle_level"]
+    seen = with_driver(uploads, drivers, ["vehicle_level"]).select(
+        F.window("dt", "30 seconds").alias("w"), *group[1:], "driver_id").dropDuplicates([*group, "driver_id"])
+    counts = seen.groupBy(*group).agg(F.count("driver_id").alias("n")).select(
+        F.col("w.end").alias("index_time"), *group[1:], F.col("n").cast("string").alias("index_value"))
+    with disk_state(log.sparkSession):
+        return _run(counts.writeStream.outputMode("append").format("parquet").option("path", out),
+                    checkpoint, available_now)
 
 
 def start_document_routing(lines: DataFrame, index_root: str, checkpoint: str,

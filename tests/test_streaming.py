@@ -142,15 +142,15 @@ def test_page_views_stream_keeps_a_database_table(spark, odd, scratch):
 def test_active_drivers_stream_equals_batch(spark, odd, scratch):
     from sluice.plans import service
 
-    log = read_table(spark, odd, "service_log")
-    topic = os.path.join(scratch, "topic")
-    write_slices_in_order(log, "dt", 5 * 86400, topic)
-    store = os.path.join(scratch, "store")
-    jobs.start_active_drivers(slice_stream(spark, topic, SCHEMAS["service_log"]),
-                              read_table(spark, odd, "drivers"), store,
-                              os.path.join(scratch, "ckpt"),
-                              late_delay="3650 days").awaitTermination()
-    got = jobs.read_active_drivers(spark, store)
+    log, drivers = read_table(spark, odd, "service_log"), read_table(spark, odd, "drivers")
+    # One upload long after the others closes their windows.
+    last = service.location_uploads(log).limit(1).withColumn("dt", F.timestamp_seconds(F.lit(1893456000)))
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    for part in (log.where("dt < '2026-03-12'"), log.where("dt >= '2026-03-12'"), last):
+        part.write.mode("append").parquet(topic)
+        stream = slice_stream(spark, topic, SCHEMAS["service_log"], None)
+        jobs.start_active_drivers(stream, drivers, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = spark.read.parquet(out)
     assert_same_rows(got.collect(), service.active_drivers(spark, odd).collect())
 
 
