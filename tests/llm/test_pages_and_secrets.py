@@ -1,9 +1,25 @@
 """Page text, address judging and secret scanning on small made-up inputs."""
 
+import html
+import pickle
 import random
+import re
 import string
-
-from sluice.llm.page_text import WRAPPER_PARTS, aligned, extracted, main_path, main_text, parsed, wrapper_of, wrappers
+from functools import reduce
+
+from sluice.llm.page_text import (
+    LEVEL_NAMES,
+    Reader,
+    aligned,
+    expression,
+    extracted,
+    main_text,
+    page_texts,
+    parsed,
+    settled,
+    wrapper_of,
+    wrappers,
+)
 from sluice.llm.secret_scan import length_cuts, pattern_spans, randomness, secrets
 from sluice.llm.url_filter import judged
 
@@ -32,13 +48,13 @@ def test_wrapper_is_the_same_however_pages_are_spread(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("'b' AS host", "html")
     one, many = (wrappers(pages.repartition(n)).collect() for n in (1, 8))
     assert one == many and len(one) == 1
-    assert "(<h1>#TEXT</>)" in one[0].wrapper and "(<li>#TEXT</>)+" in one[0].wrapper and one[0].path.endswith('"div c1"]')
+    assert "(<h1>#TEXT</>)" in one[0].wrapper and "(<li>#TEXT</>)+" in one[0].wrapper and pickle.loads(one[0].reader).path[-1] == "div c1"
 
 
 def test_odd_markup():
-    assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000, ["html"]) == "deep"
-    assert main_text("<p title=it's>one</p><p>isn't</p><p title='a>b'>two", []) == "one\nisn't\ntwo"
-    assert main_text("<p>open <b", []) == "open <b"
+    assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
+    assert main_text("<p title=it's>one</p><p>isn't</p><p title='a>b'>two") == "one\nisn't\ntwo"
+    assert main_text("<p>open <b") == "open <b"
 
 
 def test_elements_around_the_article_are_kept():
@@ -53,25 +69,71 @@ def test_elements_around_the_article_are_kept():
         f'<body><svg class="icon" />{side}{article}<svg><text>Logo</text></svg></body>',
     ]
     for page in pages:
-        assert main_text(page, main_path(wrapper_of(parsed(page)))) == "A long paragraph of the article itself.", page
+        assert main_text(page) == "A long paragraph of the article itself.", page
     comments = f"<body><div><p>Short post.</p></div><section id=comments>{article}</section></body>"
-    assert main_text(comments, main_path(wrapper_of(parsed(comments)))) == "Short post."
+    assert main_text(comments) == "Short post."
 
 
 def test_names_that_say_something_else_stay_in_the_article():
     page = ('<article><h2 id="form-of-government">Government</h2><p>It costs <span class="share-price">12.40</span> now.</p>'
             '<section id="search-algorithms"><p>Sorted lists.</p></section><div class="share-buttons">Tweet</div>'
             '<div class="adBanner top">Buy</div><div id="comments-3">First!</div></article>')
-    assert main_text(page, main_path(wrapper_of(parsed(page)))) == "Government\nIt costs 12.40 now.\nSorted lists."
+    assert main_text(page) == "Government\nIt costs 12.40 now.\nSorted lists."
+
+
+def wrapper_for(*pages):
+    return settled(reduce(aligned, (wrapper_of(parsed(p)) for p in pages)))
 
 
 def test_wrapper_stays_small_when_every_page_has_its_own_names():
     page = '<body><div class="w{0}x">{0}</div><div class="text"><p>A long paragraph about {0}.</p></div></body>'
-    wrapper = wrapper_of(parsed(page.format("")))
-    for i in range(2000):
-        aligned(wrapper, wrapper_of(parsed(page.format("".join(chr(97 + int(c)) for c in str(i))))))
-    assert len(wrapper.parts[1].parts) <= 2 * WRAPPER_PARTS + 1
-    assert main_path(wrapper)[:2] == ["body", "div text"]
+    names = ["".join(chr(97 + int(c)) for c in str(i)) for i in range(2000)]
+    body = next(wrapper_for(*map(page.format, names)).inner)
+    assert len(list(body.inner)) <= 2 * LEVEL_NAMES
+    assert sum(x.characters for x in body.inner) == sum(map(len, names))
+
+
+def test_alignment_keeps_order_and_finds_optional_and_repeated_groups():
+    wrapper = wrapper_for("<h1>A</h1><h2>a</h2><p>b</p><h2>c</h2><p>d</p><hr><pre>x</pre>", "<h1>A</h1><h2>a</h2><p>b</p>")
+    assert expression(wrapper) == "(<>(<h1>A</>)((<h2>#TEXT</>)?(<p>#TEXT</>)?)*(<pre>x</>)?</>)"
+
+
+def test_article_in_an_element_named_after_its_title():
+    page = "<body><div class=top>Site</div><div id=about-{0}><p>A long paragraph about {0}.</p><p>More {0}.</p></div></body>"
+    names = ["apples", "pears", "plums"]
+    reader = Reader.of(wrapper_for(*map(page.format, names)))
+    assert reader.path == ["body", "div *"]
+    assert [main_text(page.format(n), reader) for n in names] == [f"A long paragraph about {n}.\nMore {n}." for n in names]
+
+
+def test_a_frame_on_most_pages_is_a_frame_on_all():
+    page = "<body><form><div class=entry><p>{0}</p></div></form><div class=comments>{1}</div><nav>{1}</nav></body>"
+    pages = [page.format(f"A long paragraph, number {i}.", "x") for i in range(5)] + [page.format("Short.", "Nice! " * 9)]
+    reader = Reader.of(wrapper_for(*pages))
+    assert [main_text(p, reader) for p in pages] == [*(f"A long paragraph, number {i}." for i in range(5)), "Short."]
+
+
+def test_deep_and_long_pages_and_an_empty_table(spark):
+    schema = "page_id long, url string, html string"
+    rows = [(i, "http://a.example/", "<div>" * 900 + f"deep {i}" + "</div>" * 900) for i in range(3)]
+    rows += [(5, "http://b.example/", "<article>" + "<p>word word</p>" * 100_000)] * 2
+    got = [(r.page_id, r.text) for r in extracted(spark.createDataFrame(rows, schema)).collect()]
+    long = "\n".join(["word word"] * 100_000)
+    assert sorted(got) == [(0, "deep 0"), (1, "deep 1"), (2, "deep 2"), (5, long), (5, long)]
+    assert extracted(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_page_texts_equal_a_plain_reading_of_the_article(spark, odd):
+    def plain(page):
+        article = re.search(r"<article>(.*?)</article>", page or "", re.DOTALL)
+        pieces = re.split(r"</?(?:h\d|p|ul|li|div)\b[^>]*>", article[1] if article else "")
+        texts = (" ".join(html.unescape(re.sub(r"<[^>]+>", "", x)).split()) for x in pieces)
+        return "\n".join(filter(None, texts))
+
+    pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
+    got = [(r.page_id, r.url, r.text, r.n_chars) for r in page_texts(spark, odd).collect()]
+    expected = [(r.page_id, r.url, plain(r.html), len(plain(r.html))) for r in pages]
+    assert sorted(got, key=str) == sorted(expected, key=str) and any(t for _, _, t, _ in got)
 
 
 def test_addresses(spark):
