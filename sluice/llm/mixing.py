@@ -12,10 +12,10 @@ summed, and only the documents of the one range in which a source's budget runs
 out are sorted. What remains of a source is its cut: a document is selected when
 its key lies below it. Finding the selected documents again needs no join on ids.
 
-Documents are taken whole, so a source misses its target by at most half of one
-document. Null and empty texts have size zero and take nothing; a null source is
-a source of its own. Rows that repeat an id enter or leave together. An empty
-table gives an empty mix.
+The document at the cut is taken up to the word that fills the budget, so every
+source meets its target to the word. Null and empty texts have size zero and take
+nothing; a null source is a source of its own. Rows that repeat an id enter or leave
+together, and at the cut they share what is left. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ MAX_EPOCHS = 2
 SEED = 17
 # Ranges of the sampling key within a source.
 RANGES = 4096
+SPACED_WORD = rf"[\x20\x09-\x0D]*{WORD}"
 
 
 def size_of(text: Column) -> Column:
@@ -49,9 +50,9 @@ def quality_weight(text: Column, size: Column) -> Column:
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int = SEED) -> Column:
-    """An exponential draw divided by ``weight``, mapped to 0..1 in the same order."""
+    """An exponential draw divided by ``weight``."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 0.5) / float(1 << 53)
-    return 1 - F.exp(F.log(uniform) / weight)
+    return -F.log(uniform) / weight
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE,
@@ -85,8 +86,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with each source's complete ``epochs`` and the key below which one more is taken."""
-    part = F.floor(F.col("key") * RANGES)
+    """``targets`` with each source's complete ``epochs`` and where one more ends.
+
+    Documents with a key below ``cut`` are taken once more, and ``share`` of those at it.
+    """
+    part = F.floor(F.col("key") / (F.col("key") + 1) * RANGES)
     plan = targets.withColumn("epochs", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     plan = plan.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")).select(
         F.col("source").alias("of"), "source_size", "target", "epochs", "budget")
@@ -94,18 +98,16 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     along = Window.partitionBy("source").orderBy("part")
     ends = ranges.withColumn("end", F.sum("words").over(along)).withColumn("start", F.col("end") - F.col("words"))
     last = (ends.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("of")))
-            .where("start <= budget AND budget < end").drop("of", "words", "end"))
-    inner = sized.withColumn("part", part).select(F.col("source").alias("of"), F.col("part").alias("at"), "size", "key")
-    inner = inner.join(broadcast_if_small(last.select("source", "part", "start", "budget")),
-                       F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size") / 2
-    cuts = (inner.withColumn("middle", F.col("start") + so_far).where("middle <= budget")
-            .groupBy(F.col("source").alias("cut_source")).agg(F.max("key").alias("cut")))
-    parts = last.select(F.col("source").alias("part_source"), "part")
-    return (plan.join(parts, F.col("of").eqNullSafe(F.col("part_source")), "left")
-            .join(cuts, F.col("of").eqNullSafe(F.col("cut_source")), "left")
-            .select("of", "source_size", "target", "epochs",
-                    F.coalesce("cut", F.col("part") / RANGES - 1e-15, F.lit(-1.0)).alias("cut")))
+            .where("start <= budget AND budget < end").select("source", "part", "start", "budget"))
+    inner = sized.select(F.col("source").alias("of"), part.alias("at"), "size", "key")
+    inner = inner.join(broadcast_if_small(last), F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
+    keys = inner.groupBy("source", "start", "budget", "key").agg(F.sum("size").alias("words"))
+    end = F.col("start") + F.sum("words").over(Window.partitionBy("source").orderBy("key"))
+    share = (F.col("budget") - F.col("end") + F.col("words")) / F.col("words")
+    cuts = (keys.withColumn("end", end).where("end > budget").groupBy(F.col("source").alias("cut_source"))
+            .agg(F.min(F.struct(F.col("key").alias("cut"), share.alias("share"))).alias("last")))
+    return (plan.join(cuts, F.col("of").eqNullSafe(F.col("cut_source")), "left")
+            .select("of", "source_size", "target", "epochs", "last.cut", "last.share"))
 
 
 def planned(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,24 +119,34 @@ def planned(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized, source_cuts(sized, source_targets(sized)).checkpoint()
 
 
-def with_copies(rows: DataFrame, cuts: DataFrame, source: Column, key: Column) -> DataFrame:
-    """``rows`` with their source's cut and ``copies``, how often the mix takes each."""
+def with_copies(rows: DataFrame, cuts: DataFrame, source: Column, size: Column, key: Column) -> DataFrame:
+    """``rows`` with their source's cut, how often the mix takes each in whole, and the words of one more copy."""
     joined = rows.join(broadcast_if_small(cuts), source.eqNullSafe(F.col("of")))
-    return joined.withColumn("copies", F.col("epochs") + (key <= F.col("cut")).cast("long"))
+    below, at = (F.coalesce(x, F.lit(False)) for x in (key < F.col("cut"), key == F.col("cut")))
+    return joined.withColumn("copies", F.col("epochs") + below.cast("long")).withColumn(
+        "more", F.when(at, F.round(size * F.col("share"))).otherwise(0).cast("long"))
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of word number ``count``."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)), F.lit(1), count.cast("int")), "")
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix: documents repeated as often as it takes them, with their own columns."""
     _, cuts = planned(docs)
     text = text_of()
-    rows = docs.select(F.struct("*").alias("doc"), sampling_key(
+    rows = docs.select(F.struct("*").alias("doc"), size_of(text).alias("size"), sampling_key(
         F.col("doc_id"), quality_weight(text, size_of(text))).alias("key"))
-    taken = with_copies(rows, cuts, F.col("doc.source"), F.col("key")).where("copies > 0")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    taken = with_copies(rows, cuts, F.col("doc.source"), F.col("size"), F.col("key"))
+    taken = taken.withColumn("all", F.col("copies") + (F.col("more") > 0).cast("long")).where("all > 0")
+    taken = taken.select("doc", "copies", "more", F.explode(F.sequence(F.lit(1), F.col("all"))).alias("copy"))
+    text = F.when(F.col("copy") > F.col("copies"), first_words(F.col("doc.text"), F.col("more"))).otherwise(F.col("doc.text"))
+    return taken.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size, its source's size and target, and the words the mix takes of it."""
     sized, cuts = planned(read_table(spark, folder, "documents"))
-    return with_copies(sized, cuts, F.col("source"), F.col("key")).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return with_copies(sized, cuts, F.col("source"), F.col("size"), F.col("key")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("more")).alias("taken"))

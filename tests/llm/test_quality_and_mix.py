@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sluice.llm.mixing import mixed, planned, with_copies
+from sluice.llm.mixing import mixed, planned, source_mix, with_copies
 from sluice.llm.quality_model import MEASURES, fitted, passages, scored
 from sluice.llm.quality_rules import accepted, judged
 
@@ -96,7 +96,7 @@ def test_one_sided_labels_give_a_constant_score(labels):
     assert model.forward(np.zeros((1, MEASURES)), np.array([0]))[0][0] == pytest.approx(0.999 if labels else 0.5, abs=1e-3)
 
 
-def test_mix_meets_targets_and_repeats_whole_documents(spark):
+def test_mix_meets_targets_to_the_word(spark):
     rows = [(i, "w " * (5 + i % 40), source, "own") for i, source in enumerate(["a", "b", "b", "b", "c", None] * 300)]
     docs = spark.createDataFrame(rows + [(9999, None, "a", "own"), (9998, "", "d", "own")],
                                  "doc_id long, text string, source string, key string")
@@ -114,11 +114,41 @@ def test_mix_meets_targets_and_repeats_whole_documents(spark):
     goal |= {s: left * weight[s] / rest for s in sizes if s not in goal}
     assert {s: plan[s].target for s in sizes} == pytest.approx(goal)
     taken = Counter()
-    for r in with_copies(sized, cuts, sized.source, sized.key).collect():
-        assert 0 <= r.copies <= 2
-        taken[r.source] += r.copies * r.size
-    assert all(abs(taken[s] - goal[s]) <= 45 for s in sizes)
+    for r in with_copies(sized, cuts, sized.source, sized["size"], sized.key).collect():
+        assert 0 <= r.copies * r.size + r.more <= 2 * r.size
+        taken[r.source] += r.copies * r.size + r.more
+    assert all(abs(taken[s] - goal[s]) <= 1 for s in sizes)
     mix = mixed(docs)
     assert mix.columns == docs.columns
     assert sum(len((r.text or "").split()) for r in mix.collect()) == sum(taken.values())
     assert mixed(docs.limit(0)).count() == 0
+
+
+def test_the_last_document_is_taken_in_part(spark):
+    docs = spark.createDataFrame([(1, " one\ttwo  three\nfour ", "a"), (2, "x " * 4, "b")],
+                                 "doc_id long, text string, source string")
+    # Of 12 words in all, the first source can give 8 and the second gets the other 4.
+    assert sorted(r.text for r in mixed(docs).collect()) == [" one\ttwo  three\nfour "] * 2 + ["x " * 4]
+    docs = docs.unionByName(spark.createDataFrame([(3, "p\tq r  s t u", "c")], docs.schema))
+    texts = sorted(r.text for r in mixed(docs).where("source <> 'a'").collect())
+    # 21 words; 13 are left for weights 2 and 1, of which the second can give 8.
+    assert texts == ["p\tq r  s t", "x " * 4, "x " * 4]
+
+
+def test_copies_of_one_row_share_the_rest(spark):
+    rows = [(7, "w " * 10, "a")] * 3 + [(8, "w " * 90, "b"), (9, "w " * 100, "c")]
+    sized, cuts = planned(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = with_copies(sized, cuts, sized.source, sized["size"], sized.key).collect()
+    assert len(got) == 5 and len({(r.copies, r.more) for r in got if r.doc_id == 7}) == 1
+
+
+def test_every_source_of_the_tables_meets_its_target(spark, sf001, odd):
+    for folder in (sf001, odd):
+        rows = source_mix(spark, folder).join(
+            spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source").distinct(), "doc_id").collect()
+        taken, target = Counter(), {}
+        for r in rows:
+            taken[r.source] += r.taken
+            target[r.source] = r.target
+            assert 0 <= r.taken <= 2 * r.size
+        assert all(abs(taken[s] - t) <= 0.01 * t + 1 for s, t in target.items())
