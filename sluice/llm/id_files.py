@@ -6,7 +6,9 @@ bytes each where the vocabulary allows it and four otherwise. ``<shard>.idx`` is
 a minimal perfect hash index: it gives each of the shard's keys its own slot among
 exactly as many slots as keys, and the slot holds a 32-bit fingerprint of the key,
 the offset and the number of ids. Looking a key up takes two hashes and one read.
-A key that the shard lacks meets another key's fingerprint and is refused.
+A key that the shard lacks meets another key's fingerprint and is refused. The folder
+``directory`` is a small table of the range of document ids that each shard holds, so a
+document is found by its key alone.
 
 Layout of ``.idx``, little-endian: id width, keys, hash seeds (three 32-bit
 numbers), one signed 32-bit seed per key, then the slots: fingerprints (32 bits),
@@ -33,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -136,6 +138,26 @@ def open_shard(path: str) -> Shard:
     return Shard(path)
 
 
+def write_directory(keys: DataFrame, folder: str) -> None:
+    """Store which ids each shard holds: the first, the last, and whether some documents have none."""
+    doc_id = F.col("doc_id")
+    keys.groupBy("shard").agg(
+        F.min(doc_id).alias("first"), F.max(doc_id).alias("last"), F.bool_or(doc_id.isNull()).alias("without_id"),
+    ).write.mode("overwrite").parquet(f"{folder}/directory")
+
+
+def find(folder: str, doc_id: int | None, repeat: int = 0) -> np.ndarray | None:
+    """The token ids of a stored document, or None if the folder has no such key."""
+    system, name = fs.FileSystem.from_uri(f"{folder}/directory")
+    first, last, without_id = map(dataset.field, ("first", "last", "without_id"))
+    holds = without_id if doc_id is None else (first <= doc_id) & (last >= doc_id)
+    shards = dataset.dataset(name, filesystem=system, format="parquet").to_table(["shard"], filter=holds)
+    for shard in shards["shard"].to_pylist():
+        if found := open_shard(f"{folder}/{shard:06d}").find(doc_id, repeat):
+            return found[1]
+    return None
+
+
 def write_ids(docs: DataFrame, folder: str, tokenizer: str, shards: int, end: int = END_OF_TEXT) -> DataFrame:
     """Write ``docs`` to ``folder`` in ascending order of id; returns the stored keys.
 
@@ -161,7 +183,9 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, shards: int, end: in
     # Ids travel as text: pandas would round large ones next to a null.
     keys = (ordered.select(F.col("doc_id").cast("string"), "text", F.spark_partition_id().alias("shard"))
             .mapInPandas(write, "shard int, doc_id string, repeat int"))
-    return keys.withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint()
+    keys = keys.withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint()
+    write_directory(keys, folder)
+    return keys
 
 
 def read_ids(keys: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ Rules come first: the longest rule that fits a host (with its subdomains) and th
 start of its path decides. Addresses without a rule are searched for all terms of
 a vocabulary in one pass with an Aho-Corasick automaton. A hit counts only as a
 whole word, between characters that are no letters or digits. One strict term, or
-several different soft terms, block the address.
+several different soft terms, block the address. The vocabulary is a text file with
+``strict`` or ``soft`` and a term on each line; :func:`read_terms` reads another one.
 
 An address that is null or has no ``://`` has no host and no path, fits no rule,
 and is searched for terms as it stands. Rows are judged one by one, so repeated
@@ -16,6 +17,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
@@ -31,25 +35,30 @@ RULES = {
     "example.com/de/": "block",
     "org/fr/": "allow",
 }
-# Terms that block an address alone.
-STRICT_TERMS = ("casino", "porn", "porno", "xxx", "viagra", "cialis", "hentai", "escort", "escorts", "warez")
-# Terms that block an address together.
-SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "click", "dating", "deals", "discount", "farm",
-    "free", "jackpot", "loan", "loans", "payday", "pharmacy", "pills", "poker", "replica", "sex", "slots", "spam",
-    "track", "tracker", "win", "winner",
-)
 SOFT_HITS = 2
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)")
 
 
+def read_terms(path: Traversable | Path = files("sluice.llm") / "url_terms.txt") -> dict[str, tuple[str, ...]]:
+    """The ``strict`` and ``soft`` terms of a vocabulary file, in lower case."""
+    terms = {"strict": [], "soft": []}
+    for line in path.read_text(encoding="utf-8").splitlines():
+        if line.strip() and not line.startswith("#"):
+            kind, term = line.split(maxsplit=1)
+            terms[kind].append(term.strip().lower())
+    return {kind: tuple(found) for kind, found in terms.items()}
+
+
+TERMS = read_terms()
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """Rules and vocabulary; the automaton is built where the filter is used."""
 
     rules: dict[str, str] = field(default_factory=lambda: dict(RULES))
-    strict: tuple[str, ...] = STRICT_TERMS
-    soft: tuple[str, ...] = SOFT_TERMS
+    strict: tuple[str, ...] = TERMS["strict"]
+    soft: tuple[str, ...] = TERMS["soft"]
     soft_hits: int = SOFT_HITS
 
     def automaton(self) -> ahocorasick.Automaton:

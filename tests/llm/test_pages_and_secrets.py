@@ -21,7 +21,7 @@ from sluice.llm.page_text import (
     wrappers,
 )
 from sluice.llm.secret_scan import length_cuts, pattern_spans, randomness, secrets
-from sluice.llm.url_filter import judged
+from sluice.llm.url_filter import UrlFilter, judged, read_terms
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><ul><li><a href=x>{0}</a></ul>
 </nav><div class="cookie-notice">We use cookies {0}</div><{1}><h1>Title {0}</h1><p>First <b>bold</b>&amp;&nbsp;more<br>text {0}
@@ -152,6 +152,14 @@ def test_addresses(spark):
     assert [tuple(r)[1:] for r in sorted(got, key=lambda r: r.page_id)] == list(rows.values())
 
 
+def test_terms_from_another_file(spark, tmp_path):
+    (tmp_path / "terms").write_text("# two terms\nstrict Shop\nsoft  red hat\n\nsoft tea\n")
+    own = UrlFilter(**read_terms(tmp_path / "terms"))
+    urls = ["http://a.com/shop", "http://a.com/shops", "http://a.com/tea/red hat", "http://a.com/tea/tea", "http://casino.com/"]
+    got = judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), own).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "allow", "allow"]
+
+
 def test_patterns():
     # Made-up credentials.
     key = "AKIA" + "Z" * 16

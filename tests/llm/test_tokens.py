@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluice.llm.id_files import key_bytes, open_shard, perfect_hash, read_ids, slot_of, write_ids
+from sluice.llm.id_files import find, key_bytes, open_shard, perfect_hash, read_ids, slot_of, write_ids
 from sluice.llm.packing import first_fit, packed
 from sluice.llm.token_ids import encoder, read_tokenizer
 
@@ -80,4 +80,8 @@ def test_documents_are_found_by_key(spark, scratch, shards):
     for doc_id, text in rows:
         assert [*direct(text).tolist(), 0] in stored[doc_id]
     assert open_shard(f"{folder}/{found[0]['shard']:06d}").find(123456) is None
+    for doc_id, ids in stored.items():
+        assert sorted(find(folder, doc_id, n).tolist() for n in range(len(ids))) == sorted(ids)
+        assert find(folder, doc_id, len(ids)) is None
+    assert find(folder, 123456) is None and find(folder, -1) is None
     assert sum(r.n_tokens for r in read_ids(keys, folder).collect()) == sum(len(direct(t)) + 1 for _, t in rows)
