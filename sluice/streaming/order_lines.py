@@ -27,7 +27,8 @@ from sluice.streaming.state import disk_state
 PAIRS = ("state_offset BIGINT, detail_offset BIGINT, order_no STRING, order_state INT, product_code STRING, "
          "quantity INT")
 LATEST = "update_time STRING, msg_offset BIGINT, order_state INT, create_time STRING"
-LINE = "product_code STRING, quantity INT"
+ORDER = (f"latest STRUCT<{LATEST}>, "
+         "lines ARRAY<STRUCT<msg_offset BIGINT, product_code STRING, quantity INT>>")
 ROWS = ("order_no STRING, order_state INT, create_time STRING, update_time STRING, detail_offset BIGINT, "
         "product_code STRING, quantity INT")
 
@@ -50,26 +51,24 @@ class JoinedLines(StatefulProcessor):
     """Keeps one order's latest state and its lines, and tells how its joined rows change."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", LATEST)
-        self.lines = handle.getMapState("lines", "msg_offset BIGINT", LINE)
+        # One value for all of an order: every call to the state costs more than the work on its rows.
+        self.order = handle.getValueState("order", ORDER)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        was = self.latest.get()
+        was, known = self.order.get() or (None, None)
+        was = None if was is None else tuple(was)
+        held = {at: (product, quantity) for at, product, quantity in known or ()}
         now, arrived = was, {}
         for r in rows:
             if r.is_line:
-                arrived[r.msg_offset] = (r.product_code, r.quantity)
+                # A line says nothing new when its message is read again.
+                if r.msg_offset not in held:
+                    arrived[r.msg_offset] = (r.product_code, r.quantity)
             elif now is None or (r.update_time, r.msg_offset) > (now[0], now[1]):
                 now = (r.update_time, r.msg_offset, r.order_state, r.create_time)
-        moved = now is not None and (was is None or tuple(was) != tuple(now))
-        if moved:
-            self.latest.update(now)
-        # A line says nothing new when its message is read again.
-        arrived = {at: line for at, line in arrived.items() if not self.lines.containsKey((at,))}
-        had_lines = self.lines.exists()
-        held = {at[0]: tuple(line) for at, line in self.lines.iterator()} if moved and had_lines else {}
-        for at, line in arrived.items():
-            self.lines.updateValue((at,), line)
+        moved = now != was
+        if moved or arrived:
+            self.order.update((now, [(at, *line) for at, line in (held | arrived).items()]))
         if now is None:
             return
         if moved:
@@ -77,7 +76,7 @@ class JoinedLines(StatefulProcessor):
                 yield from self.rows("-D", key, was, held)
             yield from self.rows("+I", key, now, held | arrived)
         elif arrived:
-            if not had_lines:
+            if not held:
                 yield from self.rows("-D", key, now, {})
             yield from self.rows("+I", key, now, arrived)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from sluice.plans import order_states
-from sluice.sources.tables import read_table
+from sluice.sources.tables import SCHEMAS
 from sluice.streaming import order_lines
 
 from oracle import assert_same_rows
@@ -40,3 +40,20 @@ def test_rows_are_withdrawn_when_lines_and_states_arrive(spark, scratch):
             new.remove(r)
         seen = rows
         assert sorted(new) == [[("+I", 1, None)], [("+I", 1, 1), ("-D", 1, None)], [], [("+I", 2, 1), ("-D", 1, 1)]][n]
+
+
+# Made-up messages, with positions as far apart as those of a topic that was moved.
+FAR = 10**15
+STATES = [(0, "a", 1, None, "08", "08"), (FAR, "a", 2, "09", "08", "09"), (FAR + 1, "b", 1, None, "10", "10")]
+LINES = [(5, "a", "pen", 2, "08", "08"), (2 * FAR, "a", "cap", 1, "08", "08")]
+
+
+def write_far_topics(spark, folder):
+    for name, rows in (("order_states", STATES), ("order_details", LINES)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_latest_states_of_topics_with_gaps(spark, scratch):
+    write_far_topics(spark, scratch)
+    got = order_lines.latest_with_lines(spark, scratch).select("order_no", "order_state", "detail_offset").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 2, 2 * FAR), ("a", 2, 5), ("b", 1, None)]
