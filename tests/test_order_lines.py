@@ -57,3 +57,9 @@ def test_latest_states_of_topics_with_gaps(spark, scratch):
     write_far_topics(spark, scratch)
     got = order_lines.latest_with_lines(spark, scratch).select("order_no", "order_state", "detail_offset").collect()
     assert sorted(map(tuple, got), key=str) == [("a", 2, 2 * FAR), ("a", 2, 5), ("b", 1, None)]
+
+
+def test_pairs_of_topics_with_gaps(spark, scratch):
+    write_far_topics(spark, scratch)
+    got = order_lines.state_line_pairs(spark, scratch).select("state_offset", "detail_offset").collect()
+    assert sorted(map(tuple, got)) == [(0, 5), (0, 2 * FAR), (FAR, 5), (FAR, 2 * FAR)]
