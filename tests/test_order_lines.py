@@ -63,3 +63,9 @@ def test_pairs_of_topics_with_gaps(spark, scratch):
     write_far_topics(spark, scratch)
     got = order_lines.state_line_pairs(spark, scratch).select("state_offset", "detail_offset").collect()
     assert sorted(map(tuple, got)) == [(0, 5), (0, 2 * FAR), (FAR, 5), (FAR, 2 * FAR)]
+
+
+def test_topics_without_messages_give_no_pairs(spark, scratch):
+    for name in ("order_states", "order_details"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert order_lines.state_line_pairs(spark, scratch).collect() == []
