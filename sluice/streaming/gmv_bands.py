item_gmv_bands: add up an item's orders over many batches

Symptom: the Python step that keeps the running totals gets many rows per item from every task.
Evidence: on 2.8 million orders it read 557,159 rows for 36,343 changes of totals, because sums ended with each batch of 10,000 rows.
Fix: a task goes on adding to its sums across batches and passes them on once they no longer fit in 50,000 rows.
Effect: at 1 GB of input CPU 1102 -> 1016 s, shuffle 0.15 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2882 -> 2126 s, shuffle 4.57 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1112 -> 1021 s, shuffle 0.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -24,6 +24,8 @@ from sluice.streaming.replay import replay
 from sluice.streaming.state import disk_state
 
 TOTALS = "rows BIGINT, messages BIGINT, gmv DECIMAL(38,9)"
+# Sums that a task holds back to add more to them; a few MB at most.
+MOST_SUMS = 50_000
 
 
 class ChangingTotals(StatefulProcessor):
@@ -64,12 +66,24 @@ def changing_totals(changes: DataFrame, key: str, key_type: str) -> DataFrame:
 
 
 def combined(orders: DataFrame) -> DataFrame:
-    """Sums of ``messages`` and ``gmv`` per item and batch of rows, so a hot item moves as few rows."""
+    """Sums of ``messages`` and ``gmv`` per item and stretch of rows, so a hot item moves as few rows.
+
+    A stretch ends where its items no longer fit in :data:`MOST_SUMS`.
+    """
+    def total(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("item").aggregate([("messages", "sum"), ("gmv", "sum")])
+        return sums.rename_columns({"messages_sum": "messages", "gmv_sum": "gmv"}).select(["item", "messages", "gmv"])
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            sums = pa.Table.from_batches([batch]).group_by("item").aggregate([("messages", "sum"), ("gmv", "sum")])
-            yield from sums.rename_columns({"messages_sum": "messages", "gmv_sum": "gmv"}).select(
-                ["item", "messages", "gmv"]).to_batches()
+            held.append(total([pa.Table.from_batches([batch])]))
+            if sum(t.num_rows for t in held) > MOST_SUMS:
+                held = [total(held)]
+                if held[0].num_rows > MOST_SUMS // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from total(held).to_batches()
 
     return orders.select("item", "messages", "gmv").mapInArrow(
         add_up, "item STRING, messages BIGINT, gmv DECIMAL(38,9)")

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators.aggregates import current_rows
 from sluice.plans.sql import reference_sql
@@ -33,3 +34,19 @@ def test_an_item_leaves_the_band_it_outgrows(spark, scratch):
         assert {tuple(r) for r in current_rows(changes).collect()} == want[n]
     # The first band is deleted when its last item has left.
     assert [tuple(r) for r in changes.where("op = '-D'").collect()] == [("-D", 1, 1, 2, 7)]
+
+
+@pytest.mark.parametrize("items, rows, most", [(3, 35_000, 3), (70_000, 140_000, 140_000)])
+def test_sums_of_an_item_span_many_rows(spark, items, rows, most):
+    item = F.expr(f"nullif(CAST(id % {items} AS STRING), '0')").alias("item")
+    orders = spark.range(rows).coalesce(1).select(
+        item, F.lit(1).cast("long").alias("messages"), (F.col("id") / 4).cast("decimal(38,9)").alias("gmv"))
+    sums = gmv_bands.combined(orders)
+    assert sums.count() <= most
+    per_item = lambda df: df.groupBy("item").agg(F.sum("messages"), F.sum("gmv"))
+    assert per_item(sums).exceptAll(per_item(orders)).isEmpty() and per_item(sums).count() == items
+
+
+def test_no_orders_give_no_sums(spark):
+    none = spark.createDataFrame([], "item STRING, messages BIGINT, gmv DECIMAL(38,9)")
+    assert gmv_bands.combined(none).collect() == []
